@@ -52,32 +52,35 @@ def fit_fill_values(df: DataFrame, features: list[str]) -> DataFrame:
     return base.select(F.inline(F.array(*structs)))
 
 
-def fill_expression(name: str, fill: tuple[float | None, str | None], dt: T.DataType,
-                    present: dict[str, T.DataType]):
-    """Column expression of one feature with a missing value (null, NaN or absent) filled."""
+def fill_sql(name: str, fill: tuple[float | None, str | None], dt: T.DataType,
+             present: dict[str, T.DataType]) -> str:
+    """SQL text of one feature with a missing value (null, NaN or absent) filled."""
+    from txnscore.operators.trees import sql_double, sql_string
+
     num, text = fill
+    ref = col_ref(name)
     if isinstance(dt, T.StringType):
-        v = F.col(col_ref(name)).cast("string") if name in present else F.lit(None).cast("string")
-        return F.coalesce(v, F.lit(text if text is not None else UNKNOWN))
-    value = F.lit(num if num is not None else -1.0).cast(dt)
+        value = sql_string(text if text is not None else UNKNOWN)
+        return f"COALESCE(CAST({ref} AS STRING), {value})" if name in present else value
+    tname = dt.simpleString()
+    value = f"CAST({sql_double(num if num is not None else -1.0)} AS {tname})"
     if name not in present:
         return value
-    v = F.col(col_ref(name))
-    if is_floating(present[name]):
-        v = F.when(~F.isnan(v), v)
-    return F.coalesce(v.cast(dt), value)
+    v = f"CASE WHEN NOT isnan({ref}) THEN {ref} END" if is_floating(present[name]) else ref
+    return f"COALESCE(CAST({v} AS {tname}), {value})"
 
 
 def apply_fills(df: DataFrame, fills: dict[str, tuple[float | None, str | None]], types: dict[str, T.DataType]) -> DataFrame:
     """Fill missing features: null, NaN or absent. Other columns pass through.
 
     ``fills`` maps a feature to ``(fill_number, fill_text)`` and ``types`` to its
-    type. An absent feature is created from its fill value.
+    type. An absent feature is created from its fill value. The projection is
+    handed to Spark as SQL text in one call.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
-    cols = [F.col(col_ref(c)) for c in df.columns if c not in fills]
-    cols += [fill_expression(c, fill, types[c], present).alias(c) for c, fill in fills.items()]
-    return df.select(*cols)
+    exprs = [col_ref(c) for c in df.columns if c not in fills]
+    exprs += [f"{fill_sql(c, fill, types[c], present)} AS {col_ref(c)}" for c, fill in fills.items()]
+    return df.selectExpr(*exprs)
 
 
 def fit_vocabularies(df: DataFrame, columns: list[str]) -> DataFrame:

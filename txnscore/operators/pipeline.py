@@ -109,13 +109,13 @@ class ScoringPipeline:
 
     def margin_on_raw(self, df: DataFrame):
         """Margin of unfilled rows as one expression, filling inside each test."""
-        from txnscore.operators.encoding import fill_expression
+        from txnscore.operators.encoding import fill_sql
 
         present = {f.name: f.dataType for f in df.schema.fields}
         types = self.feature_types()
         fills = self.fills()
-        exprs = {c: fill_expression(c, fills[c], types[c], present) for c in fills}
-        return trees.margin_expression(self.node_rows(), value_of=lambda name: exprs[name])
+        exprs = {c: f"({fill_sql(c, fills[c], types[c], present)})" for c in fills}
+        return trees.margin_expression(self.node_rows(), ref_of=lambda name: exprs.get(name, col_ref(name)))
 
     def transform(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Rows in the prediction table's layout, plus ``margin`` and ``keep`` columns."""

@@ -13,6 +13,7 @@ node table is model state, bounded by trees times nodes per tree.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.linalg import VectorUDT
@@ -169,42 +170,79 @@ def collect_nodes(nodes: DataFrame) -> list[dict]:
     return [r.asDict() for r in nodes.collect()]
 
 
-def _tree_expression(tree: dict[int, dict], node_id: int, value_of, depth: int = 0) -> Column:
+def sql_double(x: float) -> str:
+    """A double as Spark SQL text that parses back to the same value."""
+    x = float(x)
+    if math.isnan(x):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(x):
+        return "CAST('Infinity' AS DOUBLE)" if x > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"({x!r}D)"
+
+
+def sql_string(text: str) -> str:
+    """Any text as a Spark SQL string literal, via its UTF-8 bytes."""
+    return f"CAST(X'{text.encode('utf-8').hex()}' AS STRING)" if text else "''"
+
+
+def _leaf_value(node: dict) -> str:
+    v = node.get("leaf_value")
+    return sql_double(v if v is not None else 0.0)
+
+
+def _tree_sql(tree: dict[int, dict], node_id: int, ref_of, depth: int = 0) -> str:
+    """SQL expression of one subtree.
+
+    A node without children is a leaf. A node with a threshold sends
+    ``value <= threshold`` left, one with categories sends listed values
+    left, and any other value, a null or a node with no test goes right. A
+    branch to a child that is not in the table ends at the current node, and
+    a missing leaf value adds nothing.
+    """
     node = tree[node_id]
-    if node["leaf_value"] is not None and node["left_child"] is None:
-        return F.lit(float(node["leaf_value"]))
+    lc, rc = node.get("left_child"), node.get("right_child")
+    if lc is None and rc is None:
+        return _leaf_value(node)
     if depth > 64:
         raise ValueError("tree is deeper than 64 levels or has a cycle")
-    v = value_of(node["feature"])
-    if node["left_categories"] is not None:
+    ref = ref_of(node["feature"]) if node.get("feature") is not None else None
+    if ref is None:
+        test = "FALSE"
+    elif node.get("left_categories") is not None:
         cats = list(node["left_categories"])
-        test = v.cast("string").isin(cats) if cats else F.lit(False)
+        test = f"CAST({ref} AS STRING) IN ({', '.join(sql_string(c) for c in cats)})" if cats else "FALSE"
+    elif node.get("threshold") is not None:
+        test = f"CAST({ref} AS DOUBLE) <= {sql_double(node['threshold'])}"
     else:
-        test = v.cast("double") <= F.lit(float(node["threshold"]))
-    left = _tree_expression(tree, node["left_child"], value_of, depth + 1)
-    right = _tree_expression(tree, node["right_child"], value_of, depth + 1)
-    return F.when(F.coalesce(test, F.lit(False)), left).otherwise(right)
+        test = "FALSE"
+    left = _tree_sql(tree, lc, ref_of, depth + 1) if lc in tree else _leaf_value(node)
+    right = _tree_sql(tree, rc, ref_of, depth + 1) if rc in tree else _leaf_value(node)
+    return f"CASE WHEN COALESCE({test}, FALSE) THEN {left} ELSE {right} END"
 
 
-def margin_expression(node_rows: list[dict], value_of=None) -> Column:
-    """Weighted sum of tree outputs as one column expression.
+def margin_sql(node_rows: list[dict], ref_of=None) -> str:
+    """Weighted sum of tree outputs as one SQL expression.
 
-    ``value_of(feature)`` gives the column a test reads; by default the
-    column of that name.
+    ``ref_of(feature)`` gives the SQL text a test reads; by default the
+    column of that name. The text is parsed once by Spark, which keeps the
+    cost of building a plan independent of the number of nodes.
     """
-    value_of = value_of or (lambda name: F.col(col_ref(name)))
+    ref_of = ref_of or col_ref
     trees: dict[int, dict[int, dict]] = {}
     weights: dict[int, float] = {}
     for r in node_rows:
         trees.setdefault(r["tree_id"], {})[r["node_id"]] = r
         weights[r["tree_id"]] = r["tree_weight"]
-    if not trees:
-        return F.lit(0.0)
-    total = None
-    for tid in sorted(trees):
-        term = F.lit(float(weights[tid])) * _tree_expression(trees[tid], 0, value_of)
-        total = term if total is None else total + term
-    return total
+    terms = [
+        f"{sql_double(weights[tid])} * ({_tree_sql(trees[tid], 0, ref_of)})"
+        for tid in sorted(trees)
+        if 0 in trees[tid]
+    ]
+    return " + ".join(terms) if terms else "0.0D"
+
+
+def margin_expression(node_rows: list[dict], ref_of=None) -> Column:
+    return F.expr(margin_sql(node_rows, ref_of))
 
 
 def score_columns(margin: Column) -> dict[str, Column]:
@@ -217,10 +255,10 @@ def score_columns(margin: Column) -> dict[str, Column]:
     }
 
 
-def score_with_nodes(df: DataFrame, node_rows: list[dict], value_of=None) -> DataFrame:
+def score_with_nodes(df: DataFrame, node_rows: list[dict], ref_of=None) -> DataFrame:
     """Add ``margin``, ``probability`` (array) and ``prediction`` from a node table."""
     m = "__margin"
-    with_margin = df.withColumn(m, margin_expression(node_rows, value_of))
+    with_margin = df.selectExpr("*", f"{margin_sql(node_rows, ref_of)} AS {m}")
     cols = score_columns(F.col(m))
     return with_margin.select(*[F.col(col_ref(c)) for c in df.columns], *[c.alias(n) for n, c in cols.items()])
 
