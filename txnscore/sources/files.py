@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnscore.schema import col_ref
+
 # Options that make a CSV folder read back to exactly the rows written:
 # quoted text may hold commas, quotes and line breaks; an empty unquoted field
-# is a null while a quoted empty string stays an empty string; leading and
+# is a null while a quoted empty string (Spark's default on both sides) stays
+# an empty string; leading and
 # trailing spaces are kept; doubles use Spark's shortest round-trip text.
 _ROUND_TRIP = {
     "header": "true",
@@ -16,7 +20,6 @@ _ROUND_TRIP = {
     "escape": '"',
     "quote": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nanValue": "NaN",
@@ -25,6 +28,11 @@ _ROUND_TRIP = {
 }
 
 
+# Marker the reader gives a quoted empty field, so that it is told apart from an
+# unquoted empty field (a null) and then turned back into an empty string.
+_EMPTY_MARK = "\ue000empty\ue001"
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = True
 ) -> DataFrame:
@@ -33,10 +41,18 @@ def csv_scan(
     With a schema the file is read once; otherwise types are inferred, which
     costs a second pass over the input.
     """
-    reader = spark.read.options(**_ROUND_TRIP)
+    reader = spark.read.options(**_ROUND_TRIP).option("emptyValue", _EMPTY_MARK)
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true" if infer else "false").csv(path)
+        df = reader.schema(schema).csv(path)
+    else:
+        df = reader.option("inferSchema", "true" if infer else "false").csv(path)
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(col_ref(f.name))
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(f.name)
+        cols.append(c)
+    return df.select(*cols)
 
 
 def csv_export(df: DataFrame, path: str, overwrite: bool = False) -> str:
