@@ -136,3 +136,12 @@ def test_pr_auc_edge_cases(spark):
     assert pr_auc(df, "s", "label") == pytest.approx(brute_pr_auc([(0.9, 1), (0.9, 0), (0.5, 1), (0.1, 0)]))
     none = spark.createDataFrame([(0.9, 0.0)], "s double, label double")
     assert pr_auc(none, "s", "label") is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_binned_pr_auc_is_close_to_exact(spark, scale):
+    folder = data_dir(scale)
+    exact = reports.pr_auc(spark, folder).first()["pr_auc"]
+    binned = reports.pr_auc_binned(spark, folder).first()["pr_auc"]
+    assert 0.0 <= binned <= 1.0
+    assert abs(binned - exact) <= 0.02

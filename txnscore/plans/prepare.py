@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscore import KEY, LABEL
 from txnscore.operators.prepare import drop_exact_repeats, drop_sparse_columns, join_identity
+from txnscore.scratch import checkpoint_root
 from txnscore.sources.tables import IDENTITY, TRANSACTIONS, read_table
 
 
@@ -24,6 +25,7 @@ def prepare_job(
     threshold: float = 0.9,
     key: str = KEY,
     label: str = LABEL,
+    materialize: bool = True,
 ) -> DataFrame:
     """Steps 1-3 of preparation.
 
@@ -32,9 +34,18 @@ def prepare_job(
        before the join and without looking at labels; key and label stay.
     3. Inner join on the key; a transaction without identity rows is dropped,
        and one with two identity rows gives two rows.
+
+    With ``materialize`` the deduplicated tables are checkpointed to the
+    session's shared checkpoint folder: the pruning statistics and the join
+    then read the written rows instead of repeating the whole-row shuffle,
+    and a lost executor costs no recomputation. The checkpoint keeps the
+    key partitioning, so the join does not shuffle them again.
     """
     t = drop_exact_repeats(transactions, key)
     i = drop_exact_repeats(identity, key)
+    if materialize:
+        checkpoint_root(transactions.sparkSession)
+        t, i = t.checkpoint(eager=True), i.checkpoint(eager=True)
     t = drop_sparse_columns(t, threshold, exempt=(key, label))
     i = drop_sparse_columns(i, threshold, exempt=(key, label))
     return join_identity(t, i, key)

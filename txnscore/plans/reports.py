@@ -267,7 +267,7 @@ def top_risk_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_risk_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Riskiest rows of the test split under a model trained on the train split."""
     joined = prepare_job(*raw_inputs(spark, data_dir))
-    result = training.train_pipeline(spark, joined)
+    result = training.train_pipeline(spark, joined, evaluate=False)
     _, test_raw = training.split_rows(joined)
     scored = result.pipeline.transform(test_raw, keep=(LABEL,))
     return _top_risk(scored.select(KEY, evaluation.p_fraud().alias("p_fraud"), LABEL))
@@ -279,7 +279,7 @@ def entry_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- training -------------------------------------------------------------------
 def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = training.train_pipeline(spark, prepare_job(*raw_inputs(spark, data_dir)))
+    result = training.train_pipeline(spark, prepare_job(*raw_inputs(spark, data_dir)), evaluate=False)
     return result.pipeline.nodes
 
 
