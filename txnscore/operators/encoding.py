@@ -117,6 +117,8 @@ def vocabulary_labels(codes: DataFrame, columns: list[str]) -> dict[str, list[st
     labels: dict[str, list[str]] = {c: [] for c in columns}
     for r in codes.select("column_name", "category", "code").orderBy("column_name", "code").collect():
         if r["column_name"] in labels:
+            if r["code"] != len(labels[r["column_name"]]):
+                raise ValueError(f"codes of {r['column_name']} do not run 0, 1, 2, ... without gaps or repeats")
             labels[r["column_name"]].append(r["category"])
     return labels
 

@@ -7,6 +7,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -246,9 +247,18 @@ def probability_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frozen_pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact PR-AUC of the saved model on the labelled joined rows.
+
+    The evaluation reads the (score, label) pairs several times, so those two
+    narrow columns are persisted once instead of scoring the rows again.
+    """
     scored = _frozen_scores(spark, data_dir).select(evaluation.p_fraud().alias("p"), F.col(LABEL))
-    agg = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("pos")).first()
-    auc = evaluation.pr_auc(scored, "p", LABEL) if agg["pos"] else None
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        agg = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("pos")).first()
+        auc = evaluation.pr_auc(scored, "p", LABEL) if agg["pos"] else None
+    finally:
+        scored.unpersist()
     return _one_row(spark, "n_rows bigint, n_fraud bigint, pr_auc double", (agg["n"], agg["pos"], auc))
 
 
@@ -334,11 +344,15 @@ def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m))
 
     both = rows.select(F.col(LABEL), p(pipe.margin_on_raw(rows)).alias("before"), p(loaded.margin_on_raw(rows)).alias("after"))
-    agg = both.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.abs(F.col("before") - F.col("after")) > 1e-12).alias("bad")
-    ).first()
-    before = evaluation.pr_auc(both, "before", LABEL)
-    after = evaluation.pr_auc(both, "after", LABEL)
+    both = both.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        agg = both.agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.abs(F.col("before") - F.col("after")) > 1e-12).alias("bad")
+        ).first()
+        before = evaluation.pr_auc(both, "before", LABEL)
+        after = evaluation.pr_auc(both, "after", LABEL)
+    finally:
+        both.unpersist()
     return _one_row(spark, "n_rows bigint, n_mismatch bigint, pr_auc_before double, pr_auc_after double",
                     (agg["n"], agg["bad"], before, after))
 
