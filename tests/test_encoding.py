@@ -70,3 +70,10 @@ def reports_saved_encoding(spark, folder):
     from txnscore.plans.streams import apply_saved_encoding
 
     return apply_saved_encoding(spark, folder)
+
+
+def test_unseen_code_is_per_column(spark):
+    labels = {"p": ["a", "b", "c", "d"], "q": ["x"]}
+    df = spark.createDataFrame([("zz", "zz"), ("a", "x"), (None, None)], "p string, q string")
+    out = [(r["p"], r["q"]) for r in encoding.encode_categories(df, labels).collect()]
+    assert out == [(4.0, 1.0), (0.0, 0.0), (4.0, 1.0)]

@@ -128,18 +128,22 @@ def encode_categories(
 ) -> DataFrame:
     """Replace each string column with its code as a double, under the same name.
 
-    A value not in the vocabulary, and a null, gets the vocabulary size. The
-    indexer broadcasts the vocabularies once and encodes all columns in one
-    projection; its output keeps the nominal metadata that tree learners read.
+    A value not in the vocabulary, and a null, gets the size of that column's
+    vocabulary. Spark's indexer ships each vocabulary to the tasks once as a
+    hash map; its output keeps the nominal metadata that tree learners read.
     """
     columns = [c for c in labels if c in df.columns]
     if not columns:
         return df
     tmp = {c: f"__code_{i}" for i, c in enumerate(columns)}
-    model = StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in columns], inputCols=columns, outputCols=[tmp[c] for c in columns], handleInvalid="keep"
-    )
-    coded = model.transform(df)
+    coded = df
+    # One single-column indexer per feature: a multi-column indexer gives every
+    # column the same unseen code, while each column needs its own code count.
+    for c in columns:
+        model = StringIndexerModel.from_arrays_of_labels(
+            [labels[c]], inputCols=[c], outputCols=[tmp[c]], handleInvalid="keep"
+        )
+        coded = model.transform(coded)
     out = []
     for c in df.columns:
         if c in tmp:
