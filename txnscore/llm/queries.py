@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.llm import class_model, decontaminate, html_text, license_scan, line_dedup, packing, quality_rules, simhash
+from txnscore.llm import class_model, decontaminate, html_text, license_scan, line_dedup, packing, quality_rules, simhash, substring_dedup
 from txnscore.sources.tables import read_table
 
 
+def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document without the passages that earlier documents hold."""
+    left = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash.simhash_components(read_table(spark, data_dir, "documents"))
