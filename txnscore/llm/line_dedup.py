@@ -24,13 +24,12 @@ _LOW_BITS = (1 << 40) - 1
 
 def _half_keys(w: Column) -> Column:
     """Hashes of the halves that one edit can leave unchanged, for partners as long and one word shorter or longer."""
-
-    def halves(short: Column) -> list[Column]:
-        head = F.floor(short / 2).cast("int")
-        tail = short - head
-        return [F.xxhash64(F.lit("head"), short, F.slice(w, 1, head)), F.xxhash64(F.lit("tail"), short, F.slice(w, -tail, tail))]
-
-    return F.when(F.size(w) >= MIN_NEAR_WORDS, F.array(*halves(F.size(w)), *halves(F.size(w) - 1)))
+    size = F.size(w)
+    head = lambda n: F.xxhash64(F.lit("head"), F.slice(w, 1, n))
+    tail = lambda n: F.xxhash64(F.lit("tail"), F.slice(w, -n, n))
+    half = lambda n: F.floor(n / 2).cast("int")
+    keys = F.array(head(half(size)), head(half(size - 1)), tail(half(size + 1)), tail(half(size)))
+    return F.when(size >= MIN_NEAR_WORDS, F.array_distinct(keys))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -73,12 +72,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     kinds.write.parquet(folder)
     kinds = spark.read.parquet(folder)
 
-    halves = kinds.select("k1", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("k1").alias("low"), F.max("k1").alias("high")).where("low < high").select("half")
+    # A kind of line has each of its keys once.
+    shared = kinds.select(F.explode("halves").alias("half")).groupBy("half").count().where("count > 1").select("half")
     likely = kinds.select("first", F.explode("halves").alias("half")).join(shared, "half", "left_semi").select("first").distinct()
     likely = likely.groupBy("first.doc_id").agg(F.collect_list("first.line").alias("wanted"))
 
-    texts = docs.select("doc_id", "text").join(likely, "doc_id").withColumn("line", F.explode("wanted"))
+    # An outer join, as where the texts are cut: Spark then deals them out once for both.
+    texts = docs.select("doc_id", "text").join(likely, "doc_id", "left").withColumn("line", F.explode_outer("wanted")).where("line is not null")
     variants = _variants(texts.select("doc_id", "line", words(F.get(F.split("text", "\n"), F.col("line"))).alias("w")))
     key = ["a", "b", "place"]
     groups = variants.groupBy(*key).agg(F.min("at").alias("earliest"), F.max("at").alias("latest")).where("earliest < latest")
