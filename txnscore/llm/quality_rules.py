@@ -203,7 +203,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the learned rules keep, with their columns unchanged."""
-    known = text_statistics(docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id"))
-    keep = keep_expression(learn_rules(known))
+    statistics = text_statistics(docs.select("doc_id", "text")).drop("text")
+    keep = keep_expression(learn_rules(statistics.join(labels.select("doc_id", "quality"), "doc_id")))
     judged = text_statistics(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"))
     return judged.where(keep).select("row.*")
