@@ -44,6 +44,17 @@ def test_quarantine_matches_brute_force(spark, scale):
     assert {x[2] for x in got} <= {"null_value", "invalid_json", "missing_key"}
 
 
+def test_quarantine_takes_exactly_one_json_object(spark):
+    # made-up payloads, most of them deliberately broken
+    good = ['{"TransactionID":1}', ' {"TransactionID":1,"x":NaN} ']
+    broken = ['{"TransactionID":1} trailing', '{"TransactionID":1}{"TransactionID":2}', '{"TransactionID":1},{"TransactionID":2}',
+              "{'TransactionID':1}", '{"TransactionID":1', "[]", "", "null", "7"]
+    rows = [("t", 0, i, bytearray(v.encode())) for i, v in enumerate(good + broken)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    got = {r["offset"]: r["reason"] for r in message_quarantine(df).collect()}
+    assert got == {i: "invalid_json" for i in range(len(good), len(rows))}
+
+
 def test_decode_edge_cases(spark):
     # made-up payloads covering the permissive parsing rules
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("s", T.StringType()),

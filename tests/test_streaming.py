@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from txnscore.functions.messages import json_decode, message_schema
-from txnscore.plans import reports
+from txnscore.plans import reports, streams
 from txnscore.sources.tables import read_table
 from txnscore.sources.topic import read_message_files_stream
 from txnscore.streaming.microbatch import run_microbatch, run_to_end, write_batch_folder
@@ -88,3 +88,18 @@ def test_stream_scores_equal_batch_scores(spark, medium):
     assert joined.where(F.abs(F.col("s.probability")[1] - F.col("b.probability")[1]) > 1e-12).count() == 0
     n_bad = spark.read.parquet(bad).count()
     assert n_bad + batch.count() == msgs.count()
+
+
+def test_stream_jobs_read_a_table_of_part_files_and_restart(spark, small):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("feature_spec", "category_codes", "gbt_nodes"):
+        read_table(spark, small, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    table, msgs = os.path.join(folder, "txn_messages.parquet"), read_table(spark, small, "txn_messages")
+    first, later = msgs.where("offset % 2 = 0"), msgs.where("offset % 2 = 1")
+    first.repartition(3).write.parquet(table)
+    assert streams.topic_read(spark, folder).exceptAll(first.select("key", "value", "topic", "partition", "offset", "timestamp")).count() == 0
+    places = {"checkpoint": tempfile.mkdtemp(), "output": tempfile.mkdtemp()}
+    assert streams.stream_microbatch(spark, folder, **places).count() == first.count()
+    later.repartition(2).write.mode("append").parquet(table)
+    both = streams.stream_microbatch(spark, folder, **places)
+    assert sorted(map(tuple, both.select("partition", "offset").collect())) == sorted(map(tuple, msgs.select("partition", "offset").collect()))

@@ -76,7 +76,7 @@ def test_missing_values_take_saved_fills(spark, small):
 def test_trained_trees_score_like_spark_ml(spark, small):
     joined = prepare_job(*raw_inputs(spark, small))
     prep = training.prepare_training(joined)
-    model = training.fit_trees(prep, prep.train, prep.n_train, {"max_iter": 5, "max_depth": 3})
+    model = training.fit_trees(prep, prep.train, {"max_iter": 5, "max_depth": 3})
     pipe = training.to_pipeline(spark, prep, model)
     nodes = pipe.node_rows()
     assert {n["tree_id"] for n in nodes} == set(range(5))
@@ -90,6 +90,19 @@ def test_trained_trees_score_like_spark_ml(spark, small):
     prep.unpersist()
 
 
+def test_text_feature_with_more_categories_than_bins(spark, small):
+    joined = prepare_job(*raw_inputs(spark, small)).withColumn("DeviceInfo", F.concat(F.lit("device "), F.col("TransactionID") % 150))
+    prep = training.prepare_training(joined)
+    model = training.fit_trees(prep, prep.train, {"max_iter": 3, "max_depth": 4, "max_bins": 16})
+    pipe = training.to_pipeline(spark, prep, model)
+    assert all(n["threshold"] is None for n in pipe.node_rows() if n["feature"] in prep.labels)
+    _, test_raw = training.split_rows(joined)
+    scored = {r[0]: r[1] for r in pipe.transform(test_raw).select("TransactionID", F.col("probability")[1]).collect()}
+    ml = {r[0]: r[1] for r in model.transform(prep.test).select("TransactionID", vector_to_array("probability")[1]).collect()}
+    assert scored and scored == pytest.approx(ml, abs=1e-12)
+    prep.unpersist()
+
+
 def test_gbt_train_output_shape(spark, medium):
     nodes = reports.gbt_train(spark, medium).collect()
     tree_ids = {n["tree_id"] for n in nodes}

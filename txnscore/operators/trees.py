@@ -12,11 +12,9 @@ node table is model state, bounded by trees times nodes per tree.
 
 from __future__ import annotations
 
-import json
 import math
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,39 +40,6 @@ NODE_SCHEMA = T.StructType(
 MAX_NODES = 200_000
 
 
-def feature_metadata(features: list[str], arities: dict[str, int]) -> dict:
-    """ML attribute metadata of an assembled vector: nominal slots with their arity."""
-    numeric, nominal = [], []
-    for i, name in enumerate(features):
-        if name in arities:
-            nominal.append({"idx": i, "name": name, "num_vals": int(arities[name])})
-        else:
-            numeric.append({"idx": i, "name": name})
-    attrs = {}
-    if numeric:
-        attrs["numeric"] = numeric
-    if nominal:
-        attrs["nominal"] = nominal
-    return {"ml_attr": {"attrs": attrs, "num_attrs": len(features)}}
-
-
-def with_feature_metadata(df: DataFrame, features: list[str], arities: dict[str, int], col: str = "features") -> DataFrame:
-    """Mark vector slots as categorical so the trees split on category sets."""
-    meta = feature_metadata(features, arities)
-    return df.withColumn(col, F.col(col).alias(col, metadata=meta))
-
-
-def usable_arities(vocab_sizes: dict[str, int], n_rows: int, max_bins: int) -> dict[str, int]:
-    """Arity of each category feature that the learner can treat as categorical.
-
-    A categorical feature needs one bin per code plus the unseen code, and
-    Spark uses at most ``min(maxBins, rows)`` bins. A feature with more codes
-    is split as an ordered code instead, so that small samples still fit.
-    """
-    bins = min(max_bins, max(n_rows, 2))
-    return {c: k + 1 for c, k in vocab_sizes.items() if k + 1 <= bins}
-
-
 def fit_gbt(
     examples: DataFrame,
     features_col: str = "features",
@@ -114,8 +79,9 @@ def model_nodes(
     """The fitted trees in the node-table layout, features by name.
 
     The model is written with Spark ML's own persistence and its node data is
-    read back as a table, so no tree is walked on the driver. Category splits
-    are turned from codes back into the category text.
+    read back as a table, so no tree is walked on the driver. A split of a text
+    feature, whose codes are ordered by frequency, becomes the list of the
+    categories at or below it; an unseen value has the largest code and goes right.
     """
     model.write().overwrite().save(folder)
     data = spark.read.parquet(f"{folder}/data")
@@ -131,13 +97,13 @@ def model_nodes(
         F.col("nodeData.rightChild").alias("rc"),
         F.col("nodeData.split.featureIndex").alias("featureIndex"),
         F.col("nodeData.split.leftCategoriesOrThreshold").alias("cuts"),
-        F.col("nodeData.split.numCategories").alias("numCategories"),
     ).join(F.broadcast(names), on="featureIndex", how="left")
+    text = F.coalesce(F.col("feature").isin(*labels), F.lit(False))
     cats = (
-        nodes.where(F.col("numCategories") > 0)
-        .select("tree_id", "node_id", "feature", F.explode("cuts").alias("c"))
-        .select("tree_id", "node_id", "feature", F.col("c").cast("int").alias("code"))
-        .join(F.broadcast(vocab), on=["feature", "code"], how="inner")
+        nodes.where((F.col("lc") >= 0) & text)
+        .select("tree_id", "node_id", "feature", F.col("cuts")[0].alias("cut"))
+        .join(vocab, on="feature", how="inner")
+        .where("code <= cut")
         .groupBy("tree_id", "node_id")
         .agg(F.sort_array(F.collect_list("category")).alias("left_categories"))
     )
@@ -150,8 +116,8 @@ def model_nodes(
             F.col("tree_weight").cast("double"),
             F.col("node_id").cast("int"),
             F.when(~leaf, F.col("feature")).alias("feature"),
-            F.when(~leaf & (F.col("numCategories") < 0), F.col("cuts")[0]).alias("threshold"),
-            F.when(~leaf & (F.col("numCategories") > 0), F.coalesce("left_categories", F.array().cast("array<string>"))).alias(
+            F.when(~leaf & ~text, F.col("cuts")[0]).alias("threshold"),
+            F.when(~leaf & text, F.coalesce("left_categories", F.array().cast("array<string>"))).alias(
                 "left_categories"
             ),
             F.when(~leaf, F.col("lc")).cast("int").alias("left_child"),
@@ -261,10 +227,3 @@ def score_with_nodes(df: DataFrame, node_rows: list[dict], ref_of=None) -> DataF
     with_margin = df.selectExpr("*", f"{margin_sql(node_rows, ref_of)} AS {m}")
     cols = score_columns(F.col(m))
     return with_margin.select(*[F.col(col_ref(c)) for c in df.columns], *[c.alias(n) for n, c in cols.items()])
-
-
-def node_json(node_rows: list[dict]) -> str:
-    return json.dumps(node_rows, sort_keys=True)
-
-
-__all__ = ["VectorUDT"]

@@ -11,7 +11,6 @@ from txnscore.operators.prepare import drop_exact_repeats
 from txnscore.schema import col_ref
 
 NULL_VALUE, INVALID_JSON, MISSING_KEY = "null_value", "invalid_json", "missing_key"
-_CORRUPT = "__corrupt"
 
 
 def _count(df: DataFrame, table: str, check: str) -> DataFrame:
@@ -57,13 +56,14 @@ def reason_column(value: str = "value", key: str = KEY) -> Column:
       not an integer, or written with a decimal point.
     """
     text = payload_text(value)
-    loose = F.from_json(
-        text,
-        T.StructType([T.StructField(key, T.StringType()), T.StructField(_CORRUPT, T.StringType())]),
-        {"columnNameOfCorruptRecord": _CORRUPT},
+    # Inside brackets, text after the object or a second object shows as a parse error or another element.
+    objects = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")),
+        T.ArrayType(T.StructType([T.StructField(key, T.StringType())])),
+        {"allowSingleQuotes": "false"},
     )
     typed = F.from_json(text, T.StructType([T.StructField(key, T.LongType())]))
-    invalid = (~F.is_valid_utf8(text)) | loose.isNull() | loose[_CORRUPT].isNotNull()
+    invalid = (~F.is_valid_utf8(text)) | objects.isNull() | (F.size(objects) != 1) | F.get(objects, F.lit(0)).isNull()
     return (
         F.when(F.col(value).isNull(), F.lit(NULL_VALUE))
         .when(invalid, F.lit(INVALID_JSON))

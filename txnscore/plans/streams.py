@@ -23,7 +23,6 @@ from txnscore.streaming.microbatch import run_microbatch, run_to_end, write_batc
 from txnscore.streaming.scoring import decode_messages, start_scoring
 
 MESSAGE_FILE = f"{tables.MESSAGES}.parquet"
-STREAM_TIMEOUT = 1800
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +30,21 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _message_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The message table as a stream, whether it is one file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, tables.MESSAGES))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return read_message_files_stream(spark, path.toString(), max_files_per_trigger=files_per_batch)
     return read_message_files_stream(spark, data_dir, file_pattern=MESSAGE_FILE, max_files_per_trigger=files_per_batch)
 
 
+def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What a stream has written to ``folder``; no rows if there was nothing to write."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message parsed against the saved message schema, with its position."""
     pipe = frozen_pipeline(spark, data_dir)
@@ -80,16 +91,21 @@ def topic_read(spark: SparkSession, data_dir: str, files_per_batch: int | None =
         .trigger(availableNow=True)
         .start()
     )
-    run_to_end(q, STREAM_TIMEOUT)
-    return spark.read.parquet(out).select("key", "value", "topic", "partition", "offset", "timestamp")
+    run_to_end(q)
+    return _written(spark, out, "key string, value binary, topic string, partition int, offset bigint, timestamp timestamp")
 
 
 def stream_microbatch(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1,
-                      trigger: str = "available_now", checkpoint: str | None = None) -> DataFrame:
-    """Decode each micro-batch to four columns and write it to its own batch folder."""
+                      trigger: str = "available_now", checkpoint: str | None = None,
+                      output: str | None = None) -> DataFrame:
+    """Decode each micro-batch to four columns and write it to its own batch folder.
+
+    With the ``checkpoint`` and ``output`` of an earlier run, the stream goes on where
+    that run ended, and the result holds the batches of both.
+    """
     pipe = frozen_pipeline(spark, data_dir)
     schema = message_schema(pipe.message_fields())
-    out = new_folder(spark, "microbatch")
+    out = output or new_folder(spark, "microbatch")
 
     def transform(batch: DataFrame) -> DataFrame:
         return decode_payload(batch, schema, keep=("partition", "offset")).select(
@@ -98,8 +114,8 @@ def stream_microbatch(spark: SparkSession, data_dir: str, files_per_batch: int |
 
     q = run_microbatch(_message_stream(spark, data_dir, files_per_batch), transform, write_batch_folder(out),
                        checkpoint or new_folder(spark, "microbatch-ck"), trigger)
-    run_to_end(q, STREAM_TIMEOUT)
-    return spark.read.parquet(out).select("partition", "offset", KEY, "TransactionAmt")
+    run_to_end(q)
+    return _written(spark, out, f"partition int, offset bigint, {KEY} bigint, TransactionAmt double")
 
 
 def stream_score_job(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -108,7 +124,7 @@ def stream_score_job(spark: SparkSession, data_dir: str, files_per_batch: int |
     out, bad = new_folder(spark, "predictions"), new_folder(spark, "quarantine")
     q = start_scoring(_message_stream(spark, data_dir, files_per_batch), pipe, out,
                       new_folder(spark, "predictions-ck"), quarantine=bad, preview_rows=0)
-    run_to_end(q, STREAM_TIMEOUT)
+    run_to_end(q)
     return spark.read.parquet(out).drop("batch_id")
 
 
@@ -123,5 +139,5 @@ def stream_preview(spark: SparkSession, data_dir: str, files_per_batch: int | No
 
     q = start_scoring(_message_stream(spark, data_dir, files_per_batch), pipe, out,
                       new_folder(spark, "predictions-ck"), preview_rows=20, preview_sink=keep_preview)
-    run_to_end(q, STREAM_TIMEOUT)
-    return spark.read.parquet(previews).select("batch_id", KEY, "prediction", "p_fraud")
+    run_to_end(q)
+    return _written(spark, previews, f"batch_id int, {KEY} bigint, prediction double, p_fraud double")
