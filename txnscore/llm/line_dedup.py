@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.llm.words import words
+from txnscore.llm.words import NOT_WHITESPACE, words
 from txnscore.scratch import new_folder
 
 # Shorter lines count as repeats only if they are equal.
@@ -56,7 +56,8 @@ def _variants(lines: DataFrame) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """doc_id, line number, words and a 128-bit key of every line that has words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    lines = lines.select("doc_id", "line", words(F.col("said")).alias("w")).where(F.size("w") > 0)
+    # A test of the words would have Spark split each line twice.
+    lines = lines.where(F.col("said").rlike(NOT_WHITESPACE)).select("doc_id", "line", words(F.col("said")).alias("w"))
     return lines.withColumns({"k1": F.xxhash64("w"), "k2": F.xxhash64(F.lit("second"), "w")})
 
 
@@ -81,8 +82,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(likely, "doc_id", "left").withColumn("line", F.explode_outer("wanted")).where("line is not null")
     variants = _variants(texts.select("doc_id", "line", words(F.get(F.split("text", "\n"), F.col("line"))).alias("w")))
     key = ["a", "b", "place"]
-    groups = variants.groupBy(*key).agg(F.min("at").alias("earliest"), F.max("at").alias("latest")).where("earliest < latest")
-    near = variants.join(groups.drop("latest"), key).where("earliest < at").select(F.col("at").alias("first")).distinct()
+    groups = variants.groupBy(*key).agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    near = variants.join(groups.drop("n"), key).where("earliest < at").select(F.col("at").alias("first")).distinct()
 
     # Of each kind of line that has to go somewhere: the one place where it stays, if any.
     near = near.withColumn("near", F.lit(True))

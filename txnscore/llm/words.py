@@ -6,12 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITESPACE = r"[\x20\x09-\x0D]+"
+NOT_WHITESPACE = r"[^\x20\x09-\x0D]"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def words(text: Column) -> Column:
     """Maximal runs of characters that are not ASCII white space; none for null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), WHITESPACE), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITESPACE), "")
 
 
 def ascii_lower(text: Column) -> Column:
