@@ -21,18 +21,20 @@ from pyspark.sql import DataFrame
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # Strings that a model or a template of a common family reads as control tokens.
 CONTROL = (TURN, TEXT, END, "<|endoftext|>", "<|startoftext|>", "<s>", "</s>", "[INST]", "[/INST]")
-_ESCAPE = re.compile("|".join(rf"(?<={re.escape(c[0])})(?=\\*{re.escape(c[1:])})" for c in CONTROL))
-_UNESCAPE = re.compile("|".join(rf"(?<={re.escape(c[0])})\\(?=\\*{re.escape(c[1:])})" for c in CONTROL))
+# What follows each first character; a pattern that starts with a plain character is found quickly.
+_RESTS = {first: "|".join(re.escape(c[1:]) for c in CONTROL if c[0] == first) for first in "<["}
+_ESCAPE = re.compile("|".join(rf"{re.escape(first)}(?=\\*(?:{rests}))" for first, rests in _RESTS.items()))
+_UNESCAPE = re.compile("|".join(rf"{re.escape(first)}\\(?=\\*(?:{rests}))" for first, rests in _RESTS.items()))
 ROWS_OUT = 500
 
 
 def escape(text: str) -> str:
     """The text with a backslash after the first character of each control string, escaped ones included."""
-    return _ESCAPE.sub(r"\\", text)
+    return _ESCAPE.sub(r"\g<0>\\", text)
 
 
 def unescape(text: str) -> str:
-    return _UNESCAPE.sub("", text)
+    return _UNESCAPE.sub(lambda found: found[0][0], text)
 
 
 def render(turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int, str]]]:
