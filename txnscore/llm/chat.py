@@ -8,6 +8,7 @@ backslash, which ``unescape`` takes out again.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
@@ -25,6 +26,9 @@ CONTROL = (TURN, TEXT, END, "<|endoftext|>", "<|startoftext|>", "<s>", "</s>", "
 _RESTS = {first: "|".join(re.escape(c[1:]) for c in CONTROL if c[0] == first) for first in "<["}
 _ESCAPE = re.compile("|".join(rf"{re.escape(first)}(?=\\*(?:{rests}))" for first, rests in _RESTS.items()))
 _UNESCAPE = re.compile("|".join(rf"{re.escape(first)}\\(?=\\*(?:{rests}))" for first, rests in _RESTS.items()))
+# How the byte-level vocabulary splits a text before it merges bytes. The bound on white space
+# keeps the matcher's stack small; only longer runs are split by it.
+SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,100000}(?!\S)|\s+"
 ROWS_OUT = 500
 
 
@@ -71,16 +75,43 @@ def masked_text(rendered: str, starts: np.ndarray, ends: np.ndarray, mask: np.nd
     return "".join(unescape(rendered[starts[a] : ends[b - 1]]) for a, b in zip(edges[::2], edges[1::2]))
 
 
-def chat_tokenizer(tokenizer_file: str):
-    """The tokenizer with the template's markers as tokens of their own, so that none crosses a turn's edge."""
-    from tokenizers import Tokenizer
+class ChatEncoder:
+    """A byte-level tokenizer with the template's markers as tokens of their own, so that none crosses a turn's edge."""
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.add_special_tokens([TURN, TEXT, END])
-    return tokenizer
+    def __init__(self, ranks_file: str):
+        import tiktoken
 
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.markers = {marker: max(ranks.values()) + 2 + i for i, marker in enumerate((TURN, TEXT, END))}
+        self.encoding = tiktoken.Encoding("chat", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.markers)
+        self.sizes = np.zeros(max(self.markers.values()) + 1, "int64")
+        for token, rank in chain(ranks.items(), self.markers.items()):
+            self.sizes[rank] = len(token)
 
-def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, learn_from: str = "assistant") -> DataFrame:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the text, and where each token starts and ends in it.
+
+        A token that holds part of a character spans the whole character.
+        """
+        ids = self.encoding.encode_to_numpy(text, allowed_special=set(self.markers), disallowed_special=())
+        ends = np.cumsum(self.sizes[ids])
+        first_bytes = np.frombuffer(text.encode(), "u1") & 0xC0 != 0x80
+        begun = np.concatenate([[0], np.cumsum(first_bytes)])
+        return ids, begun[ends - self.sizes[ids] + 1] - 1, begun[ends]
+
+
+_encoders: dict[str, ChatEncoder] = {}
+
+
+def chat_encoder(ranks_file: str) -> ChatEncoder:
+    """The worker's encoder for a file of token ranks, kept from task to task."""
+    if ranks_file not in _encoders:
+        _encoders[ranks_file] = ChatEncoder(ranks_file)
+    return _encoders[ranks_file]
+
+
+def format_conversations(turns: DataFrame, ranks_file: str | None = None, learn_from: str = "assistant") -> DataFrame:
     """One training example for each conv_id of ``turns`` (conv_id, turn, role, text).
 
     Returns conv_id, n_turns, text, input_ids, token_starts, token_ends and
@@ -88,11 +119,11 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, le
     Turns are in the order of turn, then role and text where turn repeats; repeated
     rows are repeated turns. Nulls: a role or text is empty, a turn comes first, and
     rows without conv_id form one conversation. An empty table gives no rows. The
-    file of a byte-level tokenizer defaults to byte_bpe_50k.json in $TOKENIZER_DIR.
+    token ranks of a byte-level tokenizer default to byte_bpe_50k.tiktoken in $TOKENIZER_DIR.
 
     Rows are sorted by Spark and read as a stream, so a task holds one conversation.
     """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     schema = "conv_id long, n_turns long, text string, input_ids array<int>, token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"
     fields = pa.schema(
         [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("text", pa.string())]
@@ -101,15 +132,14 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None, le
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, out = chat_tokenizer(tokenizer_file), []
+        encoder, out = chat_encoder(ranks_file), []
         rows = chain.from_iterable(zip(*(b.column(c).to_pylist() for c in ("conv_id", "role", "text"))) for b in batches)
         for conv_id, group in groupby(rows, key=lambda row: row[0]):
             said = [(role or "", text or "") for _, role, text in group]
             rendered, spans = render(said)
-            encoding = tokenizer.encode(rendered, add_special_tokens=False)
-            starts, ends = np.array(encoding.offsets, "int32").reshape(-1, 2).T
+            ids, starts, ends = encoder.encode(rendered)
             mask = loss_mask(starts, ends, [(a, b) for a, b, role in spans if role == learn_from])
-            out.append((conv_id, len(said), rendered, encoding.ids, starts, ends, mask))
+            out.append((conv_id, len(said), rendered, ids.astype("int32"), starts.astype("int32"), ends.astype("int32"), mask))
             if len(out) == ROWS_OUT:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), fields)], schema=fields)
                 out = []
