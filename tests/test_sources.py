@@ -24,6 +24,17 @@ def test_csv_export_identity_round_trip(spark, medium):
     assert back.exceptAll(i).count() == 0 and i.exceptAll(back).count() == 0
 
 
+def test_csv_types_are_the_narrowest_that_hold_every_value(spark, medium):
+    columns = {"a": ["1", "-2"], "b": ["1", "3000000000"], "c": ["1", "2.0"], "d": ["1e3", None], "e": ["7", "x"], "f": ["T", "F"], "g": [None, None],
+               "h": ["2020-01-01", None], "i": ["99999999999999999999", "1"]}
+    texts = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} string" for c in columns))
+    back = files.csv_scan(spark, files.csv_export(texts, os.path.join(tempfile.mkdtemp(), "csv")))
+    assert [t for _, t in back.dtypes] == ["int", "bigint", "double", "double", "string", "string", "string", "string", "double"]
+    identity, scanned = read_table(spark, medium, "txn_identity"), reports.csv_scan_infer(spark, medium)
+    assert scanned.dtypes == identity.dtypes
+    assert scanned.exceptAll(identity).count() == 0 and identity.exceptAll(scanned).count() == 0
+
+
 def test_table_create_keeps_rows(spark, small):
     pipe = reports.frozen_pipeline(spark, small)
     loc = os.path.join(tempfile.mkdtemp(), "t")

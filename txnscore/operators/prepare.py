@@ -95,15 +95,6 @@ def select_by_type(df: DataFrame, kind: str, key: str = KEY, label: str = LABEL)
     return df.select(*[F.col(col_ref(c)) for c in cols])
 
 
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn NaN into null in floating columns, so that one NaN cannot spoil a mean."""
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(col_ref(f.name))
-        cols.append(F.when(~F.isnan(c), c).alias(f.name) if is_floating(f.dataType) else c)
-    return df.select(*cols)
-
-
 def impute_unknown(df: DataFrame, columns: list[str] | None = None, text: str = UNKNOWN) -> DataFrame:
     """Replace nulls of string columns with ``text``; other values stay as they are."""
     strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
@@ -226,7 +217,3 @@ def conform_schema(df: DataFrame, catalogue: list[tuple[str, str]]) -> DataFrame
         else:
             cols.append(F.lit(None).cast(dt).alias(name))
     return df.select(*cols)
-
-
-def is_int_type(dt: T.DataType) -> bool:
-    return is_integral(dt)

@@ -35,10 +35,6 @@ NODE_SCHEMA = T.StructType(
     ]
 )
 
-# A depth-5 ensemble of 20 trees has at most 20 * 63 nodes; this bound keeps a
-# wrongly passed data table from being collected as a model.
-MAX_NODES = 200_000
-
 
 def fit_gbt(
     examples: DataFrame,
@@ -129,10 +125,7 @@ def model_nodes(
 
 
 def collect_nodes(nodes: DataFrame) -> list[dict]:
-    """The node table on the driver, after checking that it is model-sized."""
-    n = nodes.count()
-    if n > MAX_NODES:
-        raise ValueError(f"a tree ensemble of {n} nodes exceeds the limit of {MAX_NODES}")
+    """The node table on the driver: the settings of the fit bound its size, not the rows scored."""
     return [r.asDict() for r in nodes.collect()]
 
 
@@ -156,7 +149,7 @@ def _leaf_value(node: dict) -> str:
     return sql_double(v if v is not None else 0.0)
 
 
-def _tree_sql(tree: dict[int, dict], node_id: int, ref_of, depth: int = 0) -> str:
+def _tree_sql(tree: dict[int, dict], node_id: int, ref_of, above: frozenset[int] = frozenset()) -> str:
     """SQL expression of one subtree.
 
     A node without children is a leaf. A node with a threshold sends
@@ -169,8 +162,9 @@ def _tree_sql(tree: dict[int, dict], node_id: int, ref_of, depth: int = 0) -> st
     lc, rc = node.get("left_child"), node.get("right_child")
     if lc is None and rc is None:
         return _leaf_value(node)
-    if depth > 64:
-        raise ValueError("tree is deeper than 64 levels or has a cycle")
+    if node_id in above:
+        raise ValueError(f"node {node_id} is its own descendant")
+    above |= {node_id}
     ref = ref_of(node["feature"]) if node.get("feature") is not None else None
     if ref is None:
         test = "FALSE"
@@ -181,8 +175,8 @@ def _tree_sql(tree: dict[int, dict], node_id: int, ref_of, depth: int = 0) -> st
         test = f"CAST({ref} AS DOUBLE) <= {sql_double(node['threshold'])}"
     else:
         test = "FALSE"
-    left = _tree_sql(tree, lc, ref_of, depth + 1) if lc in tree else _leaf_value(node)
-    right = _tree_sql(tree, rc, ref_of, depth + 1) if rc in tree else _leaf_value(node)
+    left = _tree_sql(tree, lc, ref_of, above) if lc in tree else _leaf_value(node)
+    right = _tree_sql(tree, rc, ref_of, above) if rc in tree else _leaf_value(node)
     return f"CASE WHEN COALESCE({test}, FALSE) THEN {left} ELSE {right} END"
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnscore import KEY, LABEL
 from txnscore.functions.messages import json_encode, message_key, json_value
@@ -280,16 +281,14 @@ def top_risk_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     result = training.train_pipeline(spark, joined, evaluate=False)
     _, test_raw = training.split_rows(joined)
     scored = result.pipeline.transform(test_raw, keep=(LABEL,))
+    result.prepared.unpersist()
     return _top_risk(scored.select(KEY, evaluation.p_fraud().alias("p_fraud"), LABEL))
 
 
-def entry_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_risk_holdout(spark, data_dir)
-
-
 # -- training -------------------------------------------------------------------
 def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
     result = training.train_pipeline(spark, prepare_job(*raw_inputs(spark, data_dir)), evaluate=False)
+    result.prepared.unpersist()
     return result.pipeline.nodes
 
 
@@ -299,13 +298,17 @@ def train_job(spark: SparkSession, data_dir: str, model_path: str | None = None)
     result = training.train_pipeline(spark, joined)
     path = model_path or new_folder(spark, "pipeline")
     result.pipeline.save(path, overwrite=True)
-    profile.export_catalog(profile.column_catalog(result.prepared.train), f"{path}/catalog_prepared")
+    profile.export_catalog(profile.column_catalog(joined), f"{path}/catalog_prepared")
+    result.prepared.unpersist()
     return result.metrics
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """PR-AUC over growing samples; the pipeline fitted on the whole train split is saved to ``model_path``."""
     prep = training.prepare_training(prepare_job(*raw_inputs(spark, data_dir)))
-    table, _ = training.learning_curve(spark, prep)
+    table, model = training.learning_curve(spark, prep)
+    training.to_pipeline(spark, prep, model).save(model_path or new_folder(spark, "pipeline"), overwrite=True)
+    prep.unpersist()
     return table
 
 
@@ -364,6 +367,16 @@ def csv_export(spark: SparkSession, data_dir: str, path: str | None = None, over
     return files.csv_scan(spark, out, schema=i.schema)
 
 
+def csv_scan_infer(spark: SparkSession, data_dir: str, path: str | None = None, schema: StructType | None = None) -> DataFrame:
+    """The CSV files at ``path`` with inferred types, or with those of ``schema``.
+
+    Without a path, the identity table is written as CSV and read back.
+    """
+    if path is None:
+        path = files.csv_export(raw_inputs(spark, data_dir)[1], new_folder(spark, "csv"))
+    return files.csv_scan(spark, path, schema=schema)
+
+
 def merge_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Join the two tables without cleaning, write one CSV folder, and read it back with inferred types."""
     t, i = raw_inputs(spark, data_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnscore import KEY
 from txnscore.functions.messages import json_decode as decode_payload
@@ -37,7 +38,7 @@ def _message_stream(spark: SparkSession, data_dir: str, files_per_batch: int | N
     return read_message_files_stream(spark, data_dir, file_pattern=MESSAGE_FILE, max_files_per_trigger=files_per_batch)
 
 
-def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def _written(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """What a stream has written to ``folder``; no rows if there was nothing to write."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
@@ -125,7 +126,7 @@ def stream_score_job(spark: SparkSession, data_dir: str, files_per_batch: int |
     q = start_scoring(_message_stream(spark, data_dir, files_per_batch), pipe, out,
                       new_folder(spark, "predictions-ck"), quarantine=bad, preview_rows=0)
     run_to_end(q)
-    return spark.read.parquet(out).drop("batch_id")
+    return _written(spark, out, pipe.sink_schema()).drop("batch_id")
 
 
 def stream_preview(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:

@@ -60,18 +60,6 @@ def is_integral(dt: T.DataType) -> bool:
     return isinstance(dt, T.IntegralType)
 
 
-def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    """Numeric columns in table order, without the excluded ones."""
-    return [f.name for f in df.schema.fields if is_numeric(f.dataType) and f.name not in exclude]
-
-
-def string_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    """String columns in table order, without the excluded ones."""
-    return [
-        f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in exclude
-    ]
-
-
 def col_ref(name: str) -> str:
     """Back-quoted column name, safe for names with dots or spaces."""
     return "`" + name.replace("`", "``") + "`"

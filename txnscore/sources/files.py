@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,19 +33,45 @@ _ROUND_TRIP = {
 _EMPTY_MARK = "\ue000empty\ue001"
 
 
+_WHOLE = r"^[+-]?\d+$"
+_NUMBER = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity)$"
+
+
+def inferred_schema(texts: DataFrame) -> T.StructType:
+    """The narrowest of int, bigint, double and string that holds every value of each text column.
+
+    Nulls and empty texts do not count; a column without values is a string. One aggregate over the rows.
+    """
+
+    def width(name: str) -> Column:
+        c = F.col(col_ref(name))
+        whole = c.rlike(_WHOLE)
+        return (
+            F.when(F.length(c) > 0, F.when(whole & c.try_cast("int").isNotNull(), 0)
+                   .when(whole & c.try_cast("bigint").isNotNull(), 1).when(c.rlike(_NUMBER), 2).otherwise(3))
+        )
+
+    types = [T.IntegerType(), T.LongType(), T.DoubleType(), T.StringType()]
+    widest = texts.agg(*[F.coalesce(F.max(width(c)), F.lit(3)) for c in texts.columns]).first()
+    return T.StructType([T.StructField(c, types[w]) for c, w in zip(texts.columns, widest)])
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = True
 ) -> DataFrame:
     """Read CSV with a header.
 
-    With a schema the file is read once; otherwise types are inferred, which
-    costs a second pass over the input.
+    With a schema the file is read once; otherwise types are inferred by
+    ``inferred_schema``, which costs a second pass over the input. Without
+    ``infer`` every column is text.
     """
+    if schema is None and infer:
+        schema = inferred_schema(csv_scan(spark, path, infer=False))
     reader = spark.read.options(**_ROUND_TRIP).option("emptyValue", _EMPTY_MARK)
     if schema is not None:
         df = reader.schema(schema).csv(path)
     else:
-        df = reader.option("inferSchema", "true" if infer else "false").csv(path)
+        df = reader.csv(path)
     cols = []
     for f in df.schema.fields:
         c = F.col(col_ref(f.name))
