@@ -187,6 +187,13 @@ def keep_expression(rules: list[Rule]) -> Column:
     return verdict.otherwise(F.lit(True))
 
 
+def _written_statistics(docs: DataFrame) -> DataFrame:
+    """doc_id and text statistics as a table, so that filters on a count do not count again."""
+    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "statistics")
+    text_statistics(docs.select("doc_id", "text")).drop("text").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, the text statistics, base_failed and kept, one row per row of ``docs`` (doc_id, text).
 
@@ -194,16 +201,14 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A null or empty text has no words and is not kept. Repeated rows get the same
     verdict; an empty table gives no rows.
     """
-    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "statistics")
-    text_statistics(docs.select("doc_id", "text")).drop("text").write.parquet(folder)
-    statistics = spark.read.parquet(folder)
+    statistics = _written_statistics(docs)
     rules = learn_rules(statistics.join(labels.select("doc_id", "quality"), "doc_id"))
     return statistics.withColumns({"base_failed": base_failed(), "kept": keep_expression(rules)})
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the learned rules keep, with their columns unchanged."""
-    statistics = text_statistics(docs.select("doc_id", "text")).drop("text")
+    statistics = _written_statistics(docs)
     keep = keep_expression(learn_rules(statistics.join(labels.select("doc_id", "quality"), "doc_id")))
     judged = text_statistics(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"))
     return judged.where(keep).select("row.*")
