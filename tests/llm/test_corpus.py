@@ -166,6 +166,23 @@ def test_main_text_of_pages(spark):
     assert got == {1: "T & x one two three four", 2: "", 3: ""} | {i: f"Story {i}" for i in range(10, 40)}
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='content has-sidebar'><article><p>Story</article></div>",
+        "<div style='overflow: hidden'><p>Story</div>",
+        "<div class=sidebar><article><p>Story</article></div><p>Notice",
+        "<form><main><p>Story</main></form>",
+        "<main><div class=search><article><p>Story</article></div></main>",
+        "<aside><article>Story</article></aside>",
+        "<article><p>Story</article><div class='comments-area'><article>Reply</article></div>",
+        "<aside><article>Teaser</article></aside><p>Story<div class='ad'>Buy</div><div hidden>Later</div>",
+    ],
+)
+def test_furniture_never_holds_the_article(html):
+    assert [text for _, text in html_text.PageParser(html).text_blocks()] == ["Story"]
+
+
 def test_class_model_beats_single_words_on_held_out_texts(spark):
     pick = random.Random(4)
     text = lambda: " ".join(f"{kind}{pick.randint(0, 20)}" for _ in range(40) for kind in "xyz")

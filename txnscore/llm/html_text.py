@@ -25,15 +25,21 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = ("script", "style", "textarea", "title")
 MAIN = ("article", "main")
-# Words in a class, id or role that name page furniture.
-NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|sidebar|"
+# Elements that are furniture by their tag even around an article, such as a list of teasers.
+ASIDE = FURNITURE - {"header", "form"}
+# A class, id or role that names page furniture as a whole; "has-sidebar" only tells of some.
+_PURPOSE = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|sidebar|"
     r"complementary|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|comments?|disqus|replies|share|sharing|social|related|"
-    r"newsletter|subscribe|signup|login|search|form)(?:$|[\s_-])",
+    r"newsletter|subscribe|signup|login|search|form)"
+)
+NAMED = re.compile(
+    rf"(?:(?:site|page|main|top|bottom|left|right|primary|secondary)[_-]+)*{_PURPOSE}"
+    rf"(?:[_-]+(?:{_PURPOSE}|area|bar|box|buttons?|container|icons?|items?|links?|lists?|posts?|section|widget|wrapper|\d+))*",
     re.I,
 )
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|<(?:[!/?A-Za-z][^>]*)\Z", re.S)
-_NAMES = re.compile(r"(?:^|\s)(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 MIN_PAGES = 10
 LOW_IMPORTANCE = 0.3
@@ -44,11 +50,12 @@ class PageParser:
     """Text blocks of a page with the branch that holds them, and the layout of each branch."""
 
     def __init__(self, html: str):
-        self.blocks: list[tuple[str, str]] = []
-        self.main_blocks: list[tuple[str, str]] = []
+        # Blocks by what holds them: "main", "loose", or an article "wrapped" in named or "aside" in tagged furniture.
+        self.found: list[tuple[str, str, str]] = []
         self.layouts: list[tuple[str, str]] = []
-        # Of each open element: tag, branch, whether it is furniture, whether it is main text, children.
-        self.open = [("", "", False, False, [])]
+        self.has_article = False
+        # Of each open element: tag, branch, the kind of its blocks, children. Furniture is "named" or "tagged".
+        self.open = [("", "", "loose", [])]
         self.words: list[str] = []
         at = 0
         while token := _TOKEN.search(html, at):
@@ -72,11 +79,11 @@ class PageParser:
             self.close()
 
     def flush(self) -> None:
-        _, branch, furniture, main, _ = self.open[-1]
-        text = " ".join(unescape("".join(self.words)).split()) if self.words and not furniture else ""
+        _, branch, kind, _ = self.open[-1]
+        text = " ".join(unescape("".join(self.words)).split()) if self.words and kind not in ("named", "tagged") else ""
         self.words = []
         if text:
-            (self.main_blocks if main else self.blocks).append((branch, text))
+            self.found.append((kind, branch, text))
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in INLINE:
@@ -91,13 +98,29 @@ class PageParser:
             self.end("p")
         elif tag == tags[-1] and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self.close()
-        names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} if attributes else {}
-        _, parent, furniture, main, children = self.open[-1]
+        names = {}
+        for m in _ATTRIBUTE.finditer(attributes or ""):
+            names.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+        _, parent, kind, children = self.open[-1]
         label = tag + "".join(f".{re.sub(r'[^A-Za-z]+', '', x)}" for x in names.get("class", "").split()[:1])
-        named = "hidden" in names or any(NAMED.search(names.get(k, "")) for k in ("class", "id", "role"))
-        own = tag in FURNITURE and not (tag == "header" and main) or named and tag not in ("html", "body", *MAIN)
         children.append(label)
-        self.open.append((tag, f"{parent}/{label}", furniture or own, main or tag in MAIN, []))
+        self.open.append((tag, f"{parent}/{label}", self.kind_of(tag, names, kind), []))
+
+    def kind_of(self, tag: str, names: dict[str, str], around: str) -> str:
+        """The kind of blocks in an element, given that of the element around it."""
+        if tag in MAIN:
+            # Articles inside an article's furniture are comments and teasers.
+            if around in ("named", "tagged") and any(x[0] == "article" for x in self.open):
+                return around
+            kind = {"named": "wrapped", "tagged": "aside", "loose": "main"}.get(around, around)
+            self.has_article |= tag == "article" and kind == "main"
+            return "main" if tag == "main" else kind
+        if tag in ASIDE or around == "tagged":
+            return "tagged"
+        if tag in FURNITURE and not (tag == "header" and around not in ("loose", "named")):
+            return "named"
+        named = "hidden" in names or any(NAMED.fullmatch(x) for k in ("class", "id", "role") for x in names.get(k, "").split())
+        return "named" if named and tag not in ("html", "body") else around
 
     def end(self, tag: str) -> None:
         if tag in INLINE:
@@ -108,14 +131,20 @@ class PageParser:
                 pass
 
     def close(self) -> str:
-        tag, branch, furniture, _, children = self.open.pop()
-        if children and not furniture:
+        tag, branch, kind, children = self.open.pop()
+        if children and kind not in ("named", "tagged"):
             self.layouts.append((branch, " ".join(children)))
         return tag
 
     def text_blocks(self) -> list[tuple[str, str]]:
-        """The blocks of the marked article if there is one, else all blocks that are not furniture."""
-        return self.main_blocks or self.blocks
+        """The blocks of the marked article if there is one, else all blocks that are not furniture.
+
+        An article in an element named as furniture is the page's own unless another stands outside.
+        """
+        for kinds in (("main",) if self.has_article else (), ("main", "wrapped"), ("loose",), ("aside",)):
+            if blocks := [(branch, text) for kind, branch, text in self.found if kind in kinds]:
+                return blocks
+        return []
 
 
 def _host(url: str = "url"):
