@@ -166,6 +166,12 @@ def test_main_text_of_pages(spark):
     assert got == {1: "T & x one two three four", 2: "", 3: ""} | {i: f"Story {i}" for i in range(10, 40)}
 
 
+def test_near_copies_keep_their_headline(spark):
+    page = lambda i: f"<article><h1>Storm</h1><p>Wind reached {i} knots<div>Print this</div></article>"
+    pages = spark.createDataFrame([(i, "http://c.example/", page(i)) for i in range(12)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_text.extract_main_text(pages).collect()} == {i: f"Storm Wind reached {i} knots" for i in range(12)}
+
+
 @pytest.mark.parametrize(
     "html",
     [

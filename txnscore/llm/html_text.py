@@ -25,6 +25,8 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = ("script", "style", "textarea", "title")
 MAIN = ("article", "main")
+# Running text: in a marked article it stays, even if near copies of the article repeat it.
+PROSE = {*MAIN, "h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
 # Elements that are furniture by their tag even around an article, such as a list of teasers.
 ASIDE = FURNITURE - {"header", "form"}
 # A class, id or role that names page furniture as a whole; "has-sidebar" only tells of some.
@@ -226,12 +228,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             for html, cut in zip(batch.column("html"), batch.column("cut")):
                 low = set(cut.as_py() or ())
                 blocks = PageParser(html.as_py() or "").text_blocks()
-                texts.append(" ".join(text for branch, text in blocks if not low or not _under(branch, low)))
+                texts.append(" ".join(text for branch, text in blocks if not low or _is_prose(branch) or not _under(branch, low)))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     return joined.select(F.col("page_id").cast("long"), "url", "html", "cut").mapInArrow(extract, "page_id long, url string, text string")
 
 
+def _is_prose(branch: str) -> bool:
+    """Whether the branch is a heading, a paragraph or the text itself of a marked article."""
+    tags = [label.partition(".")[0] for label in branch.split("/")]
+    return tags[-1] in PROSE and any(tag in MAIN for tag in tags)
+
+
 def _under(branch: str, low: set[str]) -> bool:
     """Whether the branch or one that holds it is among ``low``."""
     while branch:
