@@ -172,6 +172,17 @@ def test_near_copies_keep_their_headline(spark):
     assert {r["page_id"]: r["text"] for r in html_text.extract_main_text(pages).collect()} == {i: f"Storm Wind reached {i} knots" for i in range(12)}
 
 
+def test_small_hosts_lose_their_menus_too(spark):
+    page = lambda host, i: f"<div class=text><ul>{'<li>Shop'.join(map(str, range(40)))}</ul><p>Story {i} of {host}</div>"
+    hosts = {"d.example": 2, "e.example": 3, "f.example": 5}
+    pages = [(n * 10 + i, f"http://{host}/{i}", page(host, i)) for n, (host, size) in enumerate(hosts.items()) for i in range(size)]
+    # Two pages that share a text where pages of other hosts differ.
+    pages += [(i, f"http://g.example/{i}", f"<div class=text><p>Same story</div><div class=end>By {i}</div>") for i in (90, 91)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    want = {n * 10 + i: f"Story {i} of {host}" for n, (host, size) in enumerate(hosts.items()) for i in range(size)}
+    assert got == want | {i: f"Same story By {i}" for i in (90, 91)}
+
+
 @pytest.mark.parametrize(
     "html",
     [

@@ -1,10 +1,11 @@
 """Extract the main text of web pages with a style tree for each site.
 
 The pages of a host are merged into one tree of branches. A branch whose contents
-and child layouts repeat from page to page has low importance and is cut from every
-page; one whose contents differ is kept. Markup that names its purpose decides
-first: a marked article is the main text, and menus, adverts, forms and the like
-are not, also on hosts with too few pages to compare.
+and child layouts repeat from page to page has low importance, and its text is cut
+from every page; one whose contents differ is kept, whatever stands around it. What
+a host with few pages cannot tell is taken from the same branch on all hosts. Markup
+that names its purpose decides first: a marked article is the main text, and menus,
+adverts, forms and the like are not.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ NAMED = re.compile(
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|<(?:[!/?A-Za-z][^>]*)\Z", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
-MIN_PAGES = 10
+# Pages that the branch's importance on all hosts counts for on each host.
+SHARED_PAGES = 2
 LOW_IMPORTANCE = 0.3
 LAYOUT_WEIGHT = 0.1
 
@@ -154,8 +156,10 @@ def _host(url: str = "url"):
 
 
 def branch_importance(pages: DataFrame) -> DataFrame:
-    """host, branch and importance (0 to 1) of the branches that recur on a host.
+    """host, branch and importance (0 to 1) of the branches on hosts with two or more pages.
 
+    Importance on a host is averaged with that of the branch on all hosts, which in turn
+    starts from 1, so a few pages that happen to agree do not make a template.
     Pages with the same blocks count once, so copies of an article do not make it
     look like a template. Only counts are shuffled, summed first where they arise.
     """
@@ -182,7 +186,7 @@ def branch_importance(pages: DataFrame) -> DataFrame:
     folder = new_folder(pages.sparkSession, "page-values")
     seen.groupBy("host", "branch", "layout", "value").agg(F.count(F.lit(1)).alias("n")).write.parquet(folder)
     values = pages.sparkSession.read.parquet(folder)
-    hosts = values.where("branch = ''").select("host", F.col("n").alias("pages")).where(F.col("pages") >= MIN_PAGES)
+    hosts = values.where("branch = ''").select("host", F.col("n").alias("pages")).where("pages > 1")
     rated = values.where("branch <> ''").join(hosts, "host")
     spread = F.ln("n") / F.ln("pages")
     # Of a branch: contents on one page each give 1, the same content on all pages 0; many layouts give up to 1.
@@ -192,7 +196,6 @@ def branch_importance(pages: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("layout"), F.col("n"))).alias("laid"),
         F.sum(F.when(F.col("layout"), F.col("n") * F.ln("n"))).alias("laid_log"),
         F.first("pages").alias("pages"),
-        F.max("n").alias("most"),
     )
     parts = F.split("leaf", "/")
     above = F.transform(F.sequence(F.lit(2), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
@@ -200,12 +203,16 @@ def branch_importance(pages: DataFrame) -> DataFrame:
     branches = leaves.withColumnRenamed("branch", "leaf").withColumn("branch", F.explode(above)).groupBy("host", "branch").agg(
         (F.sum("fresh") / F.sum("texts")).alias("content"),
         F.max(F.when(own & (F.col("laid") > 0), (F.ln("laid") - F.col("laid_log") / F.col("laid")) / F.ln("pages"))).alias("layout"),
-        F.max("most").alias("most"),
-    )
-    layout = F.coalesce("layout", "content")
-    return branches.where((F.col("most") >= MIN_PAGES) & F.col("content").isNotNull()).select(
-        "host", "branch", ((1 - LAYOUT_WEIGHT) * F.col("content") + LAYOUT_WEIGHT * layout).alias("importance")
+        F.first("pages").alias("pages"),
     )
+    own = (1 - LAYOUT_WEIGHT) * F.col("content") + LAYOUT_WEIGHT * F.coalesce("layout", "content")
+    rated_folder = new_folder(pages.sparkSession, "branch-importance")
+    branches.where("content is not null").select("host", "branch", "pages", own.alias("own")).write.parquet(rated_folder)
+    branches = pages.sparkSession.read.parquet(rated_folder)
+    shared = (F.sum(F.col("pages") * F.col("own")) + SHARED_PAGES) / (F.sum("pages") + SHARED_PAGES)
+    smoothed = (F.col("pages") * F.col("own") + SHARED_PAGES * F.col("shared")) / (F.col("pages") + SHARED_PAGES)
+    everywhere = branches.groupBy("branch").agg(shared.alias("shared"))
+    return branches.join(everywhere, "branch").select("host", "branch", smoothed.alias("importance"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -213,8 +220,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space,
     and blocks are joined by a space in page order. A null, empty or textless page
-    gives an empty text; pages without a host are compared with each other; repeated
-    rows give repeated results, and an empty table gives none.
+    gives an empty text; a page of which every block repeats is a copy and keeps its text.
+    Pages without a host are compared with each other; repeated rows give repeated
+    results, and an empty table gives none.
     """
     spark, folder = pages.sparkSession, new_folder(pages.sparkSession, "branches")
     low = branch_importance(pages).where(F.col("importance") < LOW_IMPORTANCE)
@@ -228,7 +236,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             for html, cut in zip(batch.column("html"), batch.column("cut")):
                 low = set(cut.as_py() or ())
                 blocks = PageParser(html.as_py() or "").text_blocks()
-                texts.append(" ".join(text for branch, text in blocks if not low or _is_prose(branch) or not _under(branch, low)))
+                kept = [text for branch, text in blocks if branch not in low or _is_prose(branch)]
+                texts.append(" ".join(kept or [text for _, text in blocks]))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     return joined.select(F.col("page_id").cast("long"), "url", "html", "cut").mapInArrow(extract, "page_id long, url string, text string")
@@ -238,12 +247,3 @@ def _is_prose(branch: str) -> bool:
     """Whether the branch is a heading, a paragraph or the text itself of a marked article."""
     tags = [label.partition(".")[0] for label in branch.split("/")]
     return tags[-1] in PROSE and any(tag in MAIN for tag in tags)
-
-
-def _under(branch: str, low: set[str]) -> bool:
-    """Whether the branch or one that holds it is among ``low``."""
-    while branch:
-        if branch in low:
-            return True
-        branch = branch.rpartition("/")[0]
-    return False
