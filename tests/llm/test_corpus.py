@@ -152,6 +152,16 @@ def test_leaks_within_the_error_budget(spark):
     assert sorted(r["doc_id"] for r in decontaminate.drop_leaked_documents(docs, items).collect()) == [3, 4, 5]
 
 
+def test_short_and_unspaced_items_leak_too(spark):
+    # made-up test questions
+    items = [(1, "What is seven times eight?"), (2, "水の沸点は何度ですか"), (3, "..."), (4, "eight")]
+    texts = [(1, "Quiz: what is seven times eight"), (2, "what is seven times nine"), (3, "問題。水の沸点は何度ですか？答え"), (4, "水の沸点は百度ですか"), (5, "沸点"), (6, "eight, eight")]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = sorted(tuple(r) for r in decontaminate.find_leaks(docs, benchmark).collect())
+    assert found == [(1, 1, 0, 5), (1, 4, 0, 5), (3, 2, 0, 11), (4, 2, 1, 9), (6, 4, 0, 0)]
+    assert sorted(r["doc_id"] for r in decontaminate.drop_leaked_documents(docs, benchmark).collect()) == [2, 5]
+
+
 def test_licence_places(spark):
     texts = [(1, "Cc cc BY, by mit license under the GNU General Public License"), (2, None), (3, "apache\tLicense apache license license"), (4, "é")]
     got = {r["doc_id"]: tuple(r)[1:7] for r in license_scan.licence_report(license_scan.scan_licences(spark.createDataFrame(texts, "doc_id long, text string"))).collect()}

@@ -18,15 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.2
-MIN_ITEM_WORDS = 8
+# Shorter items are found only as exact copies.
+MIN_CHANGED_WORDS = 8
 # Items searched in one pass over the documents; this bounds what each worker holds.
 BLOCK_ITEMS = 20_000
 
-_WORD = re.compile(r"\w+")
+# Scripts written without spaces: Chinese, Japanese, Thai, Lao, Burmese and Khmer.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|(?!\W)[{_UNSPACED}]")
 
 
 def normal_words(text: str | None) -> list[str]:
-    """Letters, digits and underscores in lower case; punctuation and line breaks separate words."""
+    """Letters, digits and underscores in lower case; punctuation and line breaks separate words.
+
+    In scripts written without spaces every character is a word.
+    """
     return _WORD.findall((text or "").lower())
 
 
@@ -56,7 +62,8 @@ class ItemSearch:
     def __init__(self, items: list[tuple[int, list[str]]], error_share: float):
         import ahocorasick
 
-        self.items, self.budgets, pieces = items, [int(error_share * len(w)) for _, w in items], {}
+        self.items, pieces = items, {}
+        self.budgets = [int(error_share * len(w)) if len(w) >= MIN_CHANGED_WORDS else 0 for _, w in items]
         for n, (_, words) in enumerate(items):
             cuts = [len(words) * i // (self.budgets[n] + 1) for i in range(self.budgets[n] + 2)]
             for a, b in zip(cuts, cuts[1:]):
@@ -81,6 +88,11 @@ class ItemSearch:
                     continue
                 tried.add((n, start))
                 item_id, item = self.items[n]
+                if not self.budgets[n]:
+                    # The only piece is the item itself.
+                    hit = 0, start + len(item)
+                    found[item_id] = min(found.get(item_id, hit), hit)
+                    continue
                 low = max(0, start - self.budgets[n])
                 errors, end = word_distance(item, words[low : max(0, start + len(item) + self.budgets[n])])
                 if errors <= self.budgets[n] and (errors, low + end) < found.get(item_id, (len(item) + 1, 0)):
@@ -89,9 +101,9 @@ class ItemSearch:
 
 
 def item_blocks(benchmark: DataFrame, size: int = BLOCK_ITEMS) -> Iterator[list[tuple[int, list[str]]]]:
-    """The items with enough words, a block at a time; a repeated row is searched once."""
+    """The items that have words, a block at a time; a repeated row is searched once."""
     rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct().toLocalIterator()
-    items = ((row["item_id"], words) for row in rows if len(words := normal_words(row["text"])) >= MIN_ITEM_WORDS)
+    items = ((row["item_id"], words) for row in rows if (words := normal_words(row["text"])))
     while block := list(islice(items, size)):
         yield block
 
@@ -100,10 +112,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR
     """doc_id, item_id, errors and last_word of each benchmark item that a document holds.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A copy may differ in
-    ``error_share`` of the item's words; case and punctuation do not count. Of several
-    copies in one document the closest is returned, the first one in a tie. Null and
-    empty texts hold nothing, items of under 8 words are not searched, and without
-    documents or items the result is empty.
+    ``error_share`` of the item's words, or in none if it has under 8; case and
+    punctuation do not count. Of several copies in one document the closest is returned,
+    the first one in a tie. Null and empty texts hold nothing, items without words are
+    in no document, and without documents or items the result is empty.
     """
     schema, names = "doc_id long, item_id long, errors int, last_word long", ["doc_id", "item_id", "errors", "last_word"]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int64()]
