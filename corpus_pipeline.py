@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscore.llm import simhash
 from txnscore.llm.decontaminate import drop_leaked_documents
 from txnscore.llm.line_dedup import remove_repeated_lines
 from txnscore.llm.packing import pack_documents
 from txnscore.llm.quality_rules import keep_good_documents
-from txnscore.llm.simhash import simhash_components
 from txnscore.llm.words import WHITESPACE
 from txnscore.scratch import new_folder
 from txnscore.sources.tables import read_table
@@ -34,9 +34,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    first = simhash_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of every group of near duplicates; ids may repeat or be missing."""
+    return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

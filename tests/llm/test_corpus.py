@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from txnscore.llm import chat, class_model, decontaminate, html_text, license_scan, line_dedup, packing, quality_rules, simhash, substring_dedup
 
 DOCS = "doc_id long, text string, lang string, extra int"
@@ -65,6 +66,14 @@ def test_near_duplicate_components(docs, rows):
     assert got[900]["fingerprint"] == got[901]["fingerprint"] == 0
 
 
+def test_one_row_of_each_near_duplicate_stays(spark):
+    texts = ["red fox runs home", "blue whale swims far away", "old oak stands still today"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (0, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, texts[0]), (None, texts[1]), (0, texts[2])], key=str)
+
+
 def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 

@@ -109,3 +109,19 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, dist
     classes = connected_components(groups.select(F.col("fingerprint").alias("node"), F.col("first_doc").alias("label")), links)
     classes = classes.select(F.col("node").alias("fingerprint"), F.col("label").alias("component_id"))
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of every component of near duplicates in ``docs`` (doc_id, text), with its columns unchanged.
+
+    The row with the smallest doc_id stays, one without doc_id only if no other row of
+    its component has one. Rows are told apart by a key of their own, so a doc_id may repeat.
+    """
+    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "keyed-rows")
+    # Written, so that a row has the same key whenever it is read.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    components = simhash_components(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = components.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
