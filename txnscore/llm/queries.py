@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.llm import class_model, decontaminate, html_text, license_scan, line_dedup, packing, quality_rules, simhash, substring_dedup
+from txnscore.llm import (
+    class_model,
+    decontaminate,
+    html_text,
+    license_scan,
+    line_dedup,
+    packing,
+    pattern_packing,
+    quality_rules,
+    resampling,
+    simhash,
+    substring_dedup,
+    whitening,
+)
 from txnscore.sources.tables import read_table
 
 
@@ -62,3 +75,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and labels of every document."""
     return license_scan.licence_report(license_scan.scan_licences(read_table(spark, data_dir, "documents")))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of those drawn for it."""
+    drawn = resampling.resample_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whole_documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in few token sequences that cut long documents only."""
+    pieces = pattern_packing.pack_whole_documents(read_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the leading whitened components."""
+    whitened = whitening.whiten_embeddings(read_table(spark, data_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
