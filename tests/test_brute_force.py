@@ -45,9 +45,18 @@ def test_saved_encoding_matches_lookup(spark, medium):
 
 def test_per_batch_index_matches_pandas(spark, small):
     got = {(r["partition"], r["offset"]): r.asDict() for r in streams.string_index_per_batch(spark, small).collect()}
-    decoded = streams.json_decode(spark, small).toPandas()
     spec = read_table(spark, small, "feature_spec").toPandas()
     strings = spec[spec["source_type"] == "string"]["column_name"].tolist()
+
+    def fields(value):
+        try:
+            found = json.loads(bytes(value).decode("utf-8"))
+        except (TypeError, ValueError):
+            return dict.fromkeys(strings)
+        return {c: v if (v := found.get(c)) == v else None for c in strings}
+
+    messages = read_table(spark, small, "txn_messages").toPandas()
+    decoded = pd.DataFrame([{"partition": m.partition_, "offset": m.offset, **fields(m.value)} for m in messages.rename(columns={"partition": "partition_"}).itertuples()])
     for part, batch in decoded.groupby("partition"):
         for c in strings:
             counts = batch[c].dropna().value_counts()

@@ -48,7 +48,8 @@ def test_quarantine_takes_exactly_one_json_object(spark):
     # made-up payloads, most of them deliberately broken
     good = ['{"TransactionID":1}', ' {"TransactionID":1,"x":NaN} ']
     broken = ['{"TransactionID":1} trailing', '{"TransactionID":1}{"TransactionID":2}', '{"TransactionID":1},{"TransactionID":2}',
-              "{'TransactionID':1}", '{"TransactionID":1', "[]", "", "null", "7"]
+              "{'TransactionID':1}", '{"TransactionID":1}]garbage', '{"TransactionID":1}],[', '{"TransactionID":1}}', '{"TransactionID":1}},{',
+              '{"TransactionID":1},"w":{"TransactionID":2}', '{"TransactionID":1,}', '{"TransactionID":1', "[]", "", "null", "7"]
     rows = [("t", 0, i, bytearray(v.encode())) for i, v in enumerate(good + broken)]
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
     got = {r["offset"]: r["reason"] for r in message_quarantine(df).collect()}
@@ -60,14 +61,14 @@ def test_decode_edge_cases(spark):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("s", T.StringType()),
                            T.StructField("d", T.DoubleType()), T.StructField("i", T.IntegerType())])
     rows = [('{"k":1,"s":NaN,"d":NaN,"i":3}',), ('{"k":1,"s":"x","d":1,"i":3.0}',),
-            ('{"k":1,"s":5,"d":"abc","i":NaN,"z":1}',), ('{"K":1,"s":"x"}',), ("{bad",)]
+            ('{"k":1,"s":5,"d":"abc","i":NaN,"z":1}',), ('{"K":1,"s":"x"}',), ("{bad",), ('{"k":1,"s":"x"} and more',), (None,)]
     df = spark.createDataFrame(rows, "value string")
     out = json_decode(df, schema).collect()
-    assert math.isnan(out[0]["d"]) and out[0]["s"] == '"NaN"' and out[0]["i"] == 3
+    assert math.isnan(out[0]["d"]) and out[0]["s"] is None and out[0]["i"] == 3
     assert out[1]["i"] is None and out[1]["s"] == "x" and out[1]["d"] == 1.0
     assert out[2]["s"] == "5" and out[2]["d"] is None and out[2]["i"] is None
     assert out[3]["k"] is None and out[3]["s"] == "x"
-    assert all(out[4][c] is None for c in "ksdi")
+    assert all(r[c] is None for r in out[4:] for c in "ksdi")
 
 
 def test_json_encode_round_trip(spark, medium):

@@ -95,7 +95,7 @@ def test_text_feature_with_more_categories_than_bins(spark, small):
     prep = training.prepare_training(joined)
     model = training.fit_trees(prep, prep.train, {"max_iter": 3, "max_depth": 4, "max_bins": 16})
     pipe = training.to_pipeline(spark, prep, model)
-    assert all(n["threshold"] is None for n in pipe.node_rows() if n["feature"] in prep.labels)
+    assert all(n["threshold"] is None for n in pipe.node_rows() if n["feature"] in prep.strings)
     _, test_raw = training.split_rows(joined)
     scored = {r[0]: r[1] for r in pipe.transform(test_raw).select("TransactionID", F.col("probability")[1]).collect()}
     ml = {r[0]: r[1] for r in model.transform(prep.test).select("TransactionID", vector_to_array("probability")[1]).collect()}

@@ -18,6 +18,8 @@ MESSAGE_KEYS = 11  # message keys run from "0" to "10"
 # bare NaN token instead of leaving the field out.
 BARE_NAN_TEXT = '"NaN"'
 
+NULL_VALUE, INVALID_JSON, MISSING_KEY = "null_value", "invalid_json", "missing_key"
+
 
 def json_value(df: DataFrame, columns: list[str] | None = None) -> Column:
     """One UTF-8 JSON object per row, as binary.
@@ -49,7 +51,7 @@ def message_schema(spec_rows: list[tuple[str, str]], lenient_integers: bool = Fa
     """Schema of the message payload from ``(name, spark type name)`` pairs.
 
     With ``lenient_integers`` an int field is read as double, so that ``3.0``
-    written for an int keeps its value; ``typed_payload`` casts it back.
+    written for an int keeps its value; ``whole_numbers`` casts it back.
     """
     from txnscore.schema import parse_type
 
@@ -62,45 +64,66 @@ def message_schema(spec_rows: list[tuple[str, str]], lenient_integers: bool = Fa
     return T.StructType(fields)
 
 
+def payload(value: Column, schema: T.StructType) -> Column:
+    """The fields of a payload that is exactly one valid UTF-8 JSON object, else null."""
+    text, strict = value.cast("string"), {"allowSingleQuotes": "false"}
+    # Spark ignores text after a closed value. None can close both a list and an outer object.
+    within = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), T.StructType([T.StructField("v", schema)]), strict)["v"]
+    any_field = T.ArrayType(T.StructType([T.StructField(schema.fields[0].name, T.StringType())]))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), any_field, strict)
+    return F.when(F.is_valid_utf8(text) & (F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), within)
+
+
+def reason_column(value: Column, parsed: Column, key: str) -> Column:
+    """First reason a message cannot be scored, or null for a good message; ``parsed`` is its ``payload``.
+
+    * ``null_value``: no payload.
+    * ``invalid_json``: not valid UTF-8, or not one JSON object.
+    * ``missing_key``: no field named exactly ``key``, or it is null, NaN,
+      not an integer, or written with a decimal point.
+    """
+    return (
+        F.when(value.isNull(), F.lit(NULL_VALUE))
+        .when(parsed.isNull(), F.lit(INVALID_JSON))
+        .when(parsed[key].isNull(), F.lit(MISSING_KEY))
+    )
+
+
 def json_decode(
     messages: DataFrame,
     schema: T.StructType,
     keep: tuple[str, ...] = (),
     value: str = "value",
-    corrupt_column: str | None = None,
+    reason: str | None = None,
+    key: str = "TransactionID",
 ) -> DataFrame:
-    """Parse the payload against a fixed schema and flatten it.
+    """Parse each payload once against a fixed schema and flatten it.
 
-    Parsing is permissive: unknown fields are ignored, names are
-    case-sensitive, a missing or mistyped field becomes null and malformed
-    text gives an all-null row. ``keep`` columns of the message come first.
-    With ``corrupt_column`` the raw text of a malformed payload is kept there.
-    """
-    text = F.col(value).cast("string")
-    sch = schema
-    options = {}
-    if corrupt_column:
-        sch = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType(), True)])
-        options["columnNameOfCorruptRecord"] = corrupt_column
-    parsed = F.from_json(text, sch, options).alias("__payload")
-    out = messages.select(*[F.col(col_ref(k)) for k in keep], parsed)
-    return out.select(*[F.col(col_ref(k)) for k in keep], "__payload.*")
-
-
-def typed_payload(decoded: DataFrame, types: dict[str, T.DataType], bare_nan_as_null: bool = True) -> DataFrame:
-    """Bring leniently parsed fields back to their types and mark bare NaN text as missing.
-
-    An int field read as double keeps its value when it is whole and becomes
-    null otherwise. A string field holding the text of a bare NaN token
-    becomes null, because the producer meant a missing value.
+    Unknown fields are ignored, names are case-sensitive, a missing or mistyped
+    field becomes null, and so does a bare NaN token in a string field, with which
+    producers write a missing value. A payload that is not exactly one JSON object
+    gives an all-null row. ``keep`` columns of the message come first, then, if
+    named, the ``reason`` why the message cannot be scored.
     """
+    kept = [F.col(col_ref(k)) for k in keep]
+    parsed = messages.select(*kept, F.col(value).alias("__value"), payload(F.col(value), schema).alias("__payload"))
+    if reason:
+        kept.append(reason_column(F.col("__value"), F.col("__payload"), key).alias(reason))
+    fields = []
+    for f in schema.fields:
+        ref = F.col("__payload")[f.name]
+        if isinstance(f.dataType, T.StringType):
+            ref = F.when(ref != F.lit(BARE_NAN_TEXT), ref)
+        fields.append(ref.alias(f.name))
+    return parsed.select(*kept, *fields)
+
+
+def whole_numbers(decoded: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+    """Bring int fields that were read as double back to int; fractions become null."""
     cols = []
     for f in decoded.schema.fields:
         ref = F.col(col_ref(f.name))
-        target = types.get(f.name)
-        if target is not None and isinstance(target, T.IntegerType) and isinstance(f.dataType, T.DoubleType):
+        if isinstance(types.get(f.name), T.IntegerType) and isinstance(f.dataType, T.DoubleType):
             ref = F.when((ref == F.floor(ref)) & (F.abs(ref) < 2.0**31), ref.cast("int"))
-        elif bare_nan_as_null and isinstance(f.dataType, T.StringType):
-            ref = F.when(ref != F.lit(BARE_NAN_TEXT), ref)
         cols.append(ref.alias(f.name))
     return decoded.select(*cols)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscore import KEY, LABEL
 from txnscore.functions.vectors import probability_array
 from txnscore.operators.prepare import UNKNOWN
+from txnscore.operators.ranking import rank_rows
 from txnscore.schema import col_ref, is_floating, is_integral
 
-# Vocabularies are model state: the indexer holds every code in memory and
-# the trees can split on at most ``maxBins`` categories. Fitting stops with an
-# error beyond this many codes instead of shipping an unbounded map to tasks.
-MAX_VOCABULARY = 5_000_000
+# A column's vocabulary is broadcast up to this many bytes of text, and joined by a shuffle beyond.
+BROADCAST_BYTES = 4_000_000
+BYTES_PER_CODE = 64
 
 
 def fit_fill_values(df: DataFrame, features: list[str]) -> DataFrame:
@@ -89,7 +89,8 @@ def fit_vocabularies(df: DataFrame, columns: list[str]) -> DataFrame:
     ``n`` is the value's row count and ``code`` its rank by descending count,
     ties in ascending code-point order, from 0. Nulls are not categories; fill
     them first. Counting is a grouped aggregate with map-side combining, so
-    only distinct ``(column, value)`` pairs are shuffled.
+    only distinct ``(column, value)`` pairs are shuffled, and ranks are found by
+    many tasks side by side, however many values a column has.
     """
     if not columns:
         return df.sparkSession.createDataFrame([], "column_name string, category string, code int, n bigint")
@@ -100,55 +101,44 @@ def fit_vocabularies(df: DataFrame, columns: list[str]) -> DataFrame:
         ).alias("p")
     ).select("p.*").where(F.col("category").isNotNull())
     counts = pairs.groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("category").cast("binary").asc())
-    return counts.select(
-        "column_name", "category", (F.row_number().over(order) - 1).cast("int").alias("code"), "n"
-    )
+    ranked = rank_rows(counts, [F.col("n").desc(), F.col("category").cast("binary")], group="column_name", name="code")
+    return ranked.select("column_name", "category", F.col("code").cast("int").alias("code"), "n")
 
 
-def vocabulary_labels(codes: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Labels of each column in code order, collected for the indexer.
+def code_counts(codes: DataFrame) -> dict[str, tuple[int, int]]:
+    """Number of codes of each column, and the bytes they take: one row per column."""
+    size = F.sum(F.octet_length("category") + BYTES_PER_CODE)
+    return {r["column_name"]: (r["n"], r["size"]) for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), size.alias("size")).collect()}
 
-    The vocabulary is bounded model state; its size is checked first.
-    """
-    size = codes.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {size} codes exceeds the limit of {MAX_VOCABULARY}")
-    labels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in codes.select("column_name", "category", "code").orderBy("column_name", "code").collect():
-        if r["column_name"] in labels:
-            if r["code"] != len(labels[r["column_name"]]):
-                raise ValueError(f"codes of {r['column_name']} do not run 0, 1, 2, ... without gaps or repeats")
-            labels[r["column_name"]].append(r["category"])
-    return labels
-
-
-def encode_categories(
-    df: DataFrame, labels: dict[str, list[str]], keep_metadata: bool = True
-) -> DataFrame:
+
+def encode_categories(df: DataFrame, codes: DataFrame, columns: list[str], counts: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Replace each string column with its code as a double, under the same name.
 
-    A value not in the vocabulary, and a null, gets the size of that column's
-    vocabulary. Spark's indexer ships each vocabulary to the tasks once as a
-    hash map; its output keeps the nominal metadata that tree learners read.
+    ``codes`` has column_name, category and code, each category once. A value not
+    listed, and a null, gets the number of codes of its column. Rows are joined with
+    the codes: all short vocabularies share one broadcast, and a long one is shuffled
+    with the rows, where adaptive execution splits hot values.
     """
-    columns = [c for c in labels if c in df.columns]
-    if not columns:
-        return df
-    tmp = {c: f"__code_{i}" for i, c in enumerate(columns)}
+    counts = code_counts(codes) if counts is None else counts
+    present = [c for c in columns if c in df.columns]
+    long = [c for c in present if counts.get(c, (0, 0))[1] > BROADCAST_BYTES]
+    # One key for column and category gives all short columns the same plan, which Spark broadcasts once.
+    key = F.concat("column_name", F.lit("\0"), "category")
+    short = codes.where(~F.col("column_name").isin(long)) if long else codes
     coded = df
-    # One single-column indexer per feature: a multi-column indexer gives every
-    # column the same unseen code, while each column needs its own code count.
-    for c in columns:
-        model = StringIndexerModel.from_arrays_of_labels(
-            [labels[c]], inputCols=[c], outputCols=[tmp[c]], handleInvalid="keep"
-        )
-        coded = model.transform(coded)
+    for i, c in enumerate(present):
+        ref = F.col(col_ref(c)).cast("string")
+        if c in long:
+            own = codes.where(F.col("column_name") == c).select(F.col("category").alias(f"__key_{i}"), F.col("code").alias(f"__code_{i}"))
+        else:
+            own = F.broadcast(short.select(key.alias(f"__key_{i}"), F.col("code").alias(f"__code_{i}")))
+            ref = F.concat(F.lit(c + "\0"), ref)
+        coded = coded.join(own, ref == F.col(f"__key_{i}"), "left")
     out = []
     for c in df.columns:
-        if c in tmp:
-            ref = F.col(tmp[c])
-            out.append(ref.alias(c) if keep_metadata else (ref + F.lit(0.0)).alias(c))
+        if c in present:
+            unlisted = F.lit(float(counts.get(c, (0, 0))[0]))
+            out.append(F.coalesce(F.col(f"__code_{present.index(c)}").cast("double"), unlisted).alias(c))
         else:
             out.append(F.col(col_ref(c)))
     return coded.select(*out)
@@ -180,10 +170,9 @@ def string_index_per_batch(
         .groupBy("__batch", "column_name", "category")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    order = Window.partitionBy("__batch", "column_name").orderBy(F.col("n").desc(), F.col("category").cast("binary"))
-    codes = counts.select(
-        "__batch", "column_name", "category", (F.row_number().over(order) - 1).cast("double").alias("code")
-    )
+    counts = counts.withColumn("__group", F.struct("__batch", "column_name"))
+    ranked = rank_rows(counts, [F.col("n").desc(), F.col("category").cast("binary")], group="__group", name="code")
+    codes = ranked.select("__batch", "column_name", "category", F.col("code").cast("double").alias("code"))
     sizes = counts.groupBy("__batch", "column_name").agg(F.count(F.lit(1)).cast("double").alias("k"))
     coded = (
         pairs.join(codes, on=["__batch", "column_name", "category"], how="left")
@@ -227,7 +216,7 @@ __all__ = [
     "fit_fill_values",
     "apply_fills",
     "fit_vocabularies",
-    "vocabulary_labels",
+    "code_counts",
     "encode_categories",
     "string_index_per_batch",
     "assemble",

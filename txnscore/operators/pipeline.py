@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from txnscore import KEY
 from txnscore.operators import trees
-from txnscore.operators.encoding import apply_fills, encode_categories
+from txnscore.operators.encoding import apply_fills, code_counts, encode_categories
 from txnscore.schema import col_ref, parse_type
 
 SCORE_COLUMNS = ("prediction", "probability")
@@ -43,7 +43,7 @@ class ScoringPipeline:
     key: str = KEY
     _cache: dict = field(default_factory=dict, repr=False)
 
-    # -- model state on the driver (bounded: one row per feature, code, node) --
+    # -- model state on the driver (bounded: one row per feature and node) --
     def _spec_rows(self) -> list:
         if "spec" not in self._cache:
             self._cache["spec"] = sorted(self.spec.collect(), key=lambda r: r["position"])
@@ -69,12 +69,11 @@ class ScoringPipeline:
             if r["column_name"] not in (self.key, *SCORE_COLUMNS)
         }
 
-    def labels(self) -> dict[str, list[str]]:
-        if "labels" not in self._cache:
-            from txnscore.operators.encoding import vocabulary_labels
-
-            self._cache["labels"] = vocabulary_labels(self.codes, self.string_features())
-        return self._cache["labels"]
+    def code_counts(self) -> dict[str, tuple[int, int]]:
+        """Number and size of each string feature's codes."""
+        if "counts" not in self._cache:
+            self._cache["counts"] = code_counts(self.codes)
+        return self._cache["counts"]
 
     def node_rows(self) -> list[dict]:
         if "nodes" not in self._cache:
@@ -101,7 +100,7 @@ class ScoringPipeline:
 
     def encode(self, filled: DataFrame) -> DataFrame:
         """String features as their saved codes; unlisted values get the code count."""
-        return encode_categories(filled, self.labels(), keep_metadata=False)
+        return encode_categories(filled, self.codes, self.string_features(), self.code_counts())
 
     def score(self, filled: DataFrame) -> DataFrame:
         """``margin``, ``probability`` and ``prediction`` for filled rows."""
@@ -117,6 +116,10 @@ class ScoringPipeline:
         exprs = {c: f"({fill_sql(c, fills[c], types[c], present)})" for c in fills}
         return trees.margin_expression(self.node_rows(), ref_of=lambda name: exprs.get(name, col_ref(name)))
 
+    def predict(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Key, ``margin``, ``probability``, ``prediction`` and ``keep`` columns; reads only what the trees test."""
+        return self.score(self.fill(df)).select(self.key, "margin", "probability", "prediction", *[F.col(col_ref(k)) for k in keep])
+
     def transform(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Rows in the prediction table's layout, plus ``margin`` and ``keep`` columns."""
         feats = self.feature_names()
@@ -150,7 +153,7 @@ class ScoringPipeline:
     def from_tables(cls, spec: DataFrame, codes: DataFrame, nodes: DataFrame, key: str = KEY) -> "ScoringPipeline":
         return cls(
             spec=spec.select("position", "column_name", "source_type", "sink_type", "fill_number", "fill_text"),
-            codes=codes.select("column_name", "category", F.col("code").cast("int").alias("code")).dropDuplicates(),
+            codes=codes.select("column_name", "category", F.col("code").cast("int").alias("code")).dropDuplicates(["column_name", "category"]),
             nodes=nodes.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in trees.NODE_SCHEMA.fields])
             .dropDuplicates(["tree_id", "node_id"]),
             key=key,

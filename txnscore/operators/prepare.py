@@ -24,6 +24,20 @@ def drop_exact_repeats(df: DataFrame, key: str = KEY) -> DataFrame:
     return df.repartition(F.col(col_ref(key))).dropDuplicates()
 
 
+def keep_one_per_key(df: DataFrame, key: str = KEY) -> DataFrame:
+    """One row of each key, for tables in which rows of one key are copies of each other.
+
+    Unlike ``drop_exact_repeats`` it does not compare whole rows, so columns that nothing
+    uses later are never read.
+    """
+    return df.repartition(F.col(col_ref(key))).dropDuplicates([key])
+
+
+def presence(df: DataFrame, key: str = KEY) -> DataFrame:
+    """The key, and for each other column true where it has a value, else null."""
+    return df.select(F.col(col_ref(key)), *[F.when(F.col(col_ref(c)).isNotNull(), F.lit(True)).alias(c) for c in df.columns if c != key])
+
+
 def sparse_columns(df: DataFrame, threshold: float = 0.9, exempt: tuple[str, ...] = (KEY, LABEL)) -> list[str]:
     """Columns whose null share is strictly above ``threshold``, found in one pass.
 

@@ -69,7 +69,8 @@ def model_nodes(
     spark: SparkSession,
     model: GBTClassificationModel,
     features: list[str],
-    labels: dict[str, list[str]],
+    strings: list[str],
+    codes: DataFrame,
     folder: str,
 ) -> DataFrame:
     """The fitted trees in the node-table layout, features by name.
@@ -83,8 +84,7 @@ def model_nodes(
     data = spark.read.parquet(f"{folder}/data")
     weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "metadata", "weights")
     names = spark.createDataFrame(list(enumerate(features)), "featureIndex int, feature string")
-    vocab_rows = [(f, i, lab) for f, labs in labels.items() for i, lab in enumerate(labs)]
-    vocab = spark.createDataFrame(vocab_rows, "feature string, code int, category string")
+    vocab = codes.select(F.col("column_name").alias("feature"), "code", "category")
     nodes = data.select(
         F.col("treeID").alias("tree_id"),
         F.col("nodeData.id").alias("node_id"),
@@ -94,7 +94,7 @@ def model_nodes(
         F.col("nodeData.split.featureIndex").alias("featureIndex"),
         F.col("nodeData.split.leftCategoriesOrThreshold").alias("cuts"),
     ).join(F.broadcast(names), on="featureIndex", how="left")
-    text = F.coalesce(F.col("feature").isin(*labels), F.lit(False))
+    text = F.coalesce(F.col("feature").isin(*strings), F.lit(False))
     cats = (
         nodes.where((F.col("lc") >= 0) & text)
         .select("tree_id", "node_id", "feature", F.col("cuts")[0].alias("cut"))

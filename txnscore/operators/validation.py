@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscore import KEY
+from txnscore.functions.messages import INVALID_JSON, MISSING_KEY, NULL_VALUE, payload, reason_column
 from txnscore.operators.prepare import drop_exact_repeats
 from txnscore.schema import col_ref
 
-NULL_VALUE, INVALID_JSON, MISSING_KEY = "null_value", "invalid_json", "missing_key"
-
 
 def _count(df: DataFrame, table: str, check: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n")).select(
@@ -43,45 +42,23 @@ def table_checks(df: DataFrame, table: str, key: str = KEY) -> list[DataFrame]:
     ]
 
 
-def payload_text(value: str = "value") -> Column:
-    return F.col(value).cast("string")
-
-
-def reason_column(value: str = "value", key: str = KEY) -> Column:
-    """First reason a message cannot be scored, or null for a good message.
-
-    * ``null_value``: no payload.
-    * ``invalid_json``: not valid UTF-8, or not one JSON object.
-    * ``missing_key``: no field named exactly ``key``, or it is null, NaN,
-      not an integer, or written with a decimal point.
-    """
-    text = payload_text(value)
-    # Inside brackets, text after the object or a second object shows as a parse error or another element.
-    objects = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")),
-        T.ArrayType(T.StructType([T.StructField(key, T.StringType())])),
-        {"allowSingleQuotes": "false"},
-    )
-    typed = F.from_json(text, T.StructType([T.StructField(key, T.LongType())]))
-    invalid = (~F.is_valid_utf8(text)) | objects.isNull() | (F.size(objects) != 1) | F.get(objects, F.lit(0)).isNull()
-    return (
-        F.when(F.col(value).isNull(), F.lit(NULL_VALUE))
-        .when(invalid, F.lit(INVALID_JSON))
-        .when(typed[key].isNull(), F.lit(MISSING_KEY))
-    )
+def message_reason(value: str = "value", key: str = KEY) -> Column:
+    """First reason a message cannot be scored, or null; parses the key alone."""
+    parsed = payload(F.col(value), T.StructType([T.StructField(key, T.LongType())]))
+    return reason_column(F.col(value), parsed, key)
 
 
 def message_quarantine(messages: DataFrame, value: str = "value", key: str = KEY) -> DataFrame:
     """One row per bad message: ``topic, partition, offset, reason``."""
     return (
-        messages.select("topic", "partition", "offset", reason_column(value, key).alias("reason"))
+        messages.select("topic", "partition", "offset", message_reason(value, key).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
 def message_checks(messages: DataFrame, table: str, value: str = "value", key: str = KEY) -> list[DataFrame]:
     """rows, null_value, invalid_json, missing_key and replayed of a message table."""
-    tagged = messages.select(reason_column(value, key).alias("reason"))
+    tagged = messages.select(message_reason(value, key).alias("reason"))
     counts = tagged.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("reason") == NULL_VALUE).alias(NULL_VALUE),

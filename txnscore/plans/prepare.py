@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore import KEY, LABEL
-from txnscore.operators.prepare import drop_exact_repeats, drop_sparse_columns, join_identity
-from txnscore.scratch import checkpoint_root
+from txnscore.operators.prepare import drop_exact_repeats, join_identity, keep_one_per_key, presence, sparse_columns
 from txnscore.sources.tables import IDENTITY, TRANSACTIONS, read_table
 
 
@@ -15,8 +14,12 @@ def raw_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def dedupe_and_join(transactions: DataFrame, identity: DataFrame, key: str = KEY) -> DataFrame:
-    """Both tables without exact repeated rows, inner joined on the key."""
-    return join_identity(drop_exact_repeats(transactions, key), drop_exact_repeats(identity, key), key)
+    """Both tables without exact repeated rows, inner joined on the key.
+
+    Transactions of one key are copies of each other. Identity rows of one key can
+    differ in any column, so they are compared whole.
+    """
+    return join_identity(keep_one_per_key(transactions, key), drop_exact_repeats(identity, key), key)
 
 
 def prepare_job(
@@ -25,7 +28,6 @@ def prepare_job(
     threshold: float = 0.9,
     key: str = KEY,
     label: str = LABEL,
-    materialize: bool = True,
 ) -> DataFrame:
     """Steps 1-3 of preparation.
 
@@ -35,17 +37,12 @@ def prepare_job(
     3. Inner join on the key; a transaction without identity rows is dropped,
        and one with two identity rows gives two rows.
 
-    With ``materialize`` the deduplicated tables are checkpointed to the
-    session's shared checkpoint folder: the pruning statistics and the join
-    then read the written rows instead of repeating the whole-row shuffle,
-    and a lost executor costs no recomputation. The checkpoint keeps the
-    key partitioning, so the join does not shuffle them again.
+    Nothing is written. One pass finds the sparse columns of each table, for which
+    transactions are shuffled as flags instead of values. The rows returned are read
+    from the tables with the columns that their user needs.
     """
-    t = drop_exact_repeats(transactions, key)
+    exempt = (key, label)
+    t_sparse = sparse_columns(keep_one_per_key(presence(transactions, key), key), threshold, exempt)
     i = drop_exact_repeats(identity, key)
-    if materialize:
-        checkpoint_root(transactions.sparkSession)
-        t, i = t.checkpoint(eager=True), i.checkpoint(eager=True)
-    t = drop_sparse_columns(t, threshold, exempt=(key, label))
-    i = drop_sparse_columns(i, threshold, exempt=(key, label))
-    return join_identity(t, i, key)
+    t = keep_one_per_key(transactions.drop(*t_sparse), key)
+    return join_identity(t, i.drop(*sparse_columns(i, threshold, exempt)), key)

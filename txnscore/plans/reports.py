@@ -8,6 +8,7 @@ checkpoint folder.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -210,7 +211,7 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = prepare.impute_unknown(prepare_job(*raw_inputs(spark, data_dir)))
     strings = prepare.categorical_features(joined)
     vocab = encoding.fit_vocabularies(joined, strings)
-    coded = encoding.encode_categories(joined, encoding.vocabulary_labels(vocab, strings), keep_metadata=False)
+    coded = encoding.encode_categories(joined, vocab, strings)
     return coded.select(KEY, *strings)
 
 
@@ -236,7 +237,7 @@ def assemble_keep(spark: SparkSession, data_dir: str) -> DataFrame:
 def _frozen_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = frozen_pipeline(spark, data_dir)
     rows = dedupe_and_join(*raw_inputs(spark, data_dir))
-    return pipe.transform(rows, keep=(LABEL,))
+    return pipe.predict(rows, keep=(LABEL,))
 
 
 def gbt_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +245,9 @@ def gbt_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probability_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _frozen_scores(spark, data_dir).select(KEY, "probability")
+    """Class probabilities of the joined rows, as classifiers return them in a vector, as a plain array."""
+    scored = _frozen_scores(spark, data_dir).select(KEY, array_to_vector("probability").alias("probability"))
+    return scored.select(KEY, vector_array("probability").alias("probability"))
 
 
 def frozen_pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +283,7 @@ def top_risk_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = prepare_job(*raw_inputs(spark, data_dir))
     result = training.train_pipeline(spark, joined, evaluate=False)
     _, test_raw = training.split_rows(joined)
-    scored = result.pipeline.transform(test_raw, keep=(LABEL,))
+    scored = result.pipeline.predict(test_raw, keep=(LABEL,))
     result.prepared.unpersist()
     return _top_risk(scored.select(KEY, evaluation.p_fraud().alias("p_fraud"), LABEL))
 

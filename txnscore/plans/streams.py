@@ -21,7 +21,7 @@ from txnscore.scratch import new_folder
 from txnscore.sources import tables
 from txnscore.sources.topic import read_message_files_stream
 from txnscore.streaming.microbatch import run_microbatch, run_to_end, write_batch_folder
-from txnscore.streaming.scoring import decode_messages, start_scoring
+from txnscore.streaming.scoring import decode_messages, good_messages, start_scoring
 
 MESSAGE_FILE = f"{tables.MESSAGES}.parquet"
 
@@ -56,7 +56,7 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_saved_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good messages with every missing feature filled from the saved pipeline."""
     pipe = frozen_pipeline(spark, data_dir)
-    decoded = decode_messages(_messages(spark, data_dir), pipe, keep=("partition", "offset"))
+    decoded = good_messages(decode_messages(_messages(spark, data_dir), pipe, keep=("partition", "offset")))
     filled = pipe.fill(decoded)
     return filled.select("partition", "offset", KEY, *pipe.feature_names())
 
@@ -64,7 +64,7 @@ def apply_saved_fills(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_saved_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good messages with string features as their saved codes."""
     pipe = frozen_pipeline(spark, data_dir)
-    decoded = decode_messages(_messages(spark, data_dir), pipe, keep=("partition", "offset"))
+    decoded = good_messages(decode_messages(_messages(spark, data_dir), pipe, keep=("partition", "offset")))
     coded = pipe.encode(pipe.fill(decoded))
     strings = pipe.string_features()
     return coded.select("partition", "offset", KEY, *[F.col(c).cast("double").alias(c) for c in strings])

@@ -13,41 +13,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore import KEY
-from txnscore.functions.messages import json_decode, message_schema, typed_payload
+from txnscore.functions.messages import json_decode, message_schema, whole_numbers
 from txnscore.operators.pipeline import ScoringPipeline
-from txnscore.operators.validation import reason_column
 from txnscore.schema import col_ref, parse_type
 from txnscore.sources.catalog import conform_to_table
 from txnscore.streaming.microbatch import batch_folder, run_microbatch
 
 META = ("topic", "partition", "offset")
+REASON = "reason"
 
 
 def decode_messages(messages: DataFrame, pipeline: ScoringPipeline, keep: tuple[str, ...] = META) -> DataFrame:
-    """Good messages parsed into typed fields, with ``keep`` metadata columns first.
+    """Every message parsed into typed fields, after ``keep`` columns and the ``reason`` it can't be scored.
 
-    Int fields written as whole floats keep their value and bare NaN tokens
-    in string fields count as missing.
+    Int fields written as whole floats keep their value.
     """
     fields = pipeline.message_fields()
     schema = message_schema(fields, lenient_integers=True)
-    good = messages.where(reason_column("value", pipeline.key).isNull())
-    decoded = json_decode(good, schema, keep=keep)
-    return typed_payload(decoded, {n: parse_type(t) for n, t in fields})
+    decoded = json_decode(messages, schema, keep=keep, reason=REASON, key=pipeline.key)
+    return whole_numbers(decoded, {n: parse_type(t) for n, t in fields})
 
 
-def score_messages(messages: DataFrame, pipeline: ScoringPipeline, keep: tuple[str, ...] = ()) -> DataFrame:
+def good_messages(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col(REASON).isNull()).drop(REASON)
+
+
+def score_decoded(decoded: DataFrame, pipeline: ScoringPipeline, keep: tuple[str, ...] = ()) -> DataFrame:
     """Predictions of the good messages in the prediction table's layout, after ``keep`` columns."""
-    decoded = decode_messages(messages, pipeline, keep=META)
-    scored = pipeline.transform(decoded, keep=tuple(keep))
+    scored = pipeline.transform(good_messages(decoded), keep=tuple(keep))
     sink = conform_to_table(scored, pipeline.sink_schema())
     if not keep:
         return sink
     return scored.select(*[F.col(col_ref(k)) for k in keep], *[F.col(col_ref(c)) for c in sink.columns])
 
 
-def quarantined(messages: DataFrame, key: str = KEY) -> DataFrame:
-    return messages.select(*META, reason_column("value", key).alias("reason")).where(F.col("reason").isNotNull())
+def score_messages(messages: DataFrame, pipeline: ScoringPipeline, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``score_decoded`` of messages that are not parsed yet."""
+    return score_decoded(decode_messages(messages, pipeline, keep=tuple(dict.fromkeys((*META, *keep)))), pipeline, keep)
 
 
 def start_scoring(
@@ -69,18 +71,19 @@ def start_scoring(
     key order; by default they are printed.
     """
     pipeline.node_rows()
-    pipeline.labels()
+    pipeline.code_counts()
 
     def transform(batch: DataFrame) -> DataFrame:
         return batch
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        decoded = decode_messages(batch, pipeline, keep=tuple(dict.fromkeys((*META, *keep)))).persist()
         try:
-            scored = score_messages(batch, pipeline, keep=keep).sortWithinPartitions(pipeline.key)
+            scored = score_decoded(decoded, pipeline, keep=keep).sortWithinPartitions(pipeline.key)
             scored.write.mode("overwrite").parquet(batch_folder(output, batch_id))
             if quarantine:
-                quarantined(batch, pipeline.key).write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
+                bad = decoded.where(F.col(REASON).isNotNull()).select(*META, REASON)
+                bad.write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
             if preview_rows:
                 top = spark_preview(spark_of(batch), batch_folder(output, batch_id), pipeline.key, preview_rows)
                 if preview_sink is None:
@@ -88,7 +91,7 @@ def start_scoring(
                 else:
                     preview_sink(top, batch_id)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     return run_microbatch(stream, transform, write, checkpoint, trigger)
 
