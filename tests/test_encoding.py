@@ -15,7 +15,7 @@ def test_vocabulary_order_and_unseen_codes(spark):
     vocab = encoding.fit_vocabularies(df, ["x"])
     assert {(r["category"], r["code"], r["n"]) for r in vocab.collect()} == {("b", 0, 2), ("a", 1, 1), ("c", 2, 1)}
     probe = spark.createDataFrame([("a",), ("z",), (None,)], "x string")
-    assert sorted(r["x"] for r in encoding.encode_categories(probe, vocab, ["x"]).collect()) == [1.0, 3.0, 3.0]
+    assert sorted(r["x"] for r in encoding.encode_categories(probe, encoding.Vocabularies.of(vocab), ["x"]).collect()) == [1.0, 3.0, 3.0]
 
 
 def test_case_and_spaces_make_distinct_categories(spark):
@@ -62,8 +62,8 @@ def test_training_examples_use_train_state(spark, small):
 def test_saved_encoding_ignores_other_rows(spark, small):
     full = {(r["partition"], r["offset"]): r for r in reports_saved_encoding(spark, small).collect()}
     pipe = reports.frozen_pipeline(spark, small)
-    counts = pipe.code_counts()
-    assert all(0 <= r[c] <= counts[c][0] for r in full.values() for c in pipe.string_features())
+    counts = pipe.vocabularies().counts
+    assert all(0 <= r[c] <= counts[c] for r in full.values() for c in pipe.string_features())
 
 
 def reports_saved_encoding(spark, folder):
@@ -72,10 +72,11 @@ def reports_saved_encoding(spark, folder):
     return apply_saved_encoding(spark, folder)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [4_000_000, 200])
-def test_unseen_code_is_per_column(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(encoding, "BROADCAST_BYTES", broadcast_bytes)  # column p then needs a shuffle
+@pytest.mark.parametrize("listed, broadcast", [(1000, 10_000), (3, 10_000), (3, 10), (0, 0)])
+def test_unseen_code_is_per_column(spark, monkeypatch, listed, broadcast):
+    monkeypatch.setattr(encoding, "LISTED_CODES", listed)
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", broadcast)
     codes = spark.createDataFrame([("p", "a", 0), ("p", "b", 1), ("p", "c", 2), ("p", "d", 3), ("q", "x", 0)], "column_name string, category string, code int")
     df = spark.createDataFrame([(1, "zz", "zz"), (2, "a", "x"), (3, None, None), (4, "d", "a")], "id int, p string, q string")
-    out = {r["id"]: (r["p"], r["q"]) for r in encoding.encode_categories(df, codes, ["p", "q"]).collect()}
+    out = {r["id"]: (r["p"], r["q"]) for r in encoding.encode_categories(df, encoding.Vocabularies.of(codes), ["p", "q"]).collect()}
     assert out == {1: (4.0, 1.0), 2: (0.0, 0.0), 3: (4.0, 1.0), 4: (3.0, 1.0)}

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from txnscore.operators.ranking import rank_rows
+from txnscore.operators.ranking import rank_rows, running_totals
 
 
 def test_ranks_equal_a_sort(spark):
@@ -25,3 +25,14 @@ def test_ranks_equal_a_sort(spark):
 
 def test_no_rows_have_no_ranks(spark):
     assert rank_rows(spark.createDataFrame([], "id int"), [F.col("id")]).collect() == []
+
+
+def test_running_totals_equal_a_loop(spark):
+    pick = random.Random(4)
+    rows = [(pick.choice("aaab"), i, pick.randint(-5, 9)) for i in range(3000)]
+    got = running_totals(spark.createDataFrame(rows, "g string, id int, n int").repartition(5), [F.col("id").desc()], ["n"], group="g")
+    expected, total = {}, {"a": 0, "b": 0}
+    for g, i, n in reversed(rows):
+        total[g] += n
+        expected[i] = total[g]
+    assert {r["id"]: r["total_n"] for r in got.collect()} == expected

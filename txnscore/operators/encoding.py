@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +15,32 @@ from txnscore.operators.prepare import UNKNOWN
 from txnscore.operators.ranking import rank_rows
 from txnscore.schema import col_ref, is_floating, is_integral
 
-# A column's vocabulary is broadcast up to this many bytes of text, and joined by a shuffle beyond.
-BROADCAST_BYTES = 4_000_000
-BYTES_PER_CODE = 64
+# Vocabularies of up to this many codes and bytes are written into the plan as lists;
+# longer ones are joined, and broadcast up to the larger number of bytes.
+LISTED_CODES, LISTED_BYTES = 1000, 100_000
+BROADCAST_BYTES = 8_000_000
+BYTES_PER_CODE = 32
+
+
+@dataclass
+class Vocabularies:
+    """The codes of string columns: a table of column_name, category and code, each category once."""
+
+    codes: DataFrame
+    counts: dict[str, int]
+    sizes: dict[str, int]
+    listed: dict[str, list[tuple[int, str]]]
+
+    @classmethod
+    def of(cls, codes: DataFrame) -> Vocabularies:
+        """Counts and sizes, one row per column, and the codes of short vocabularies."""
+        size = F.sum(F.octet_length("category") + BYTES_PER_CODE).alias("size")
+        per_column = codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), size).collect()
+        short = [r["column_name"] for r in per_column if r["n"] <= LISTED_CODES and r["size"] <= LISTED_BYTES]
+        listed: dict[str, list[tuple[int, str]]] = {c: [] for c in short}
+        for r in codes.where(F.col("column_name").isin(short)).select("column_name", "code", "category").collect():
+            listed[r["column_name"]].append((r["code"], r["category"]))
+        return cls(codes, {r["column_name"]: r["n"] for r in per_column}, {r["column_name"]: r["size"] for r in per_column}, listed)
 
 
 def fit_fill_values(df: DataFrame, features: list[str]) -> DataFrame:
@@ -105,43 +130,32 @@ def fit_vocabularies(df: DataFrame, columns: list[str]) -> DataFrame:
     return ranked.select("column_name", "category", F.col("code").cast("int").alias("code"), "n")
 
 
-def code_counts(codes: DataFrame) -> dict[str, tuple[int, int]]:
-    """Number of codes of each column, and the bytes they take: one row per column."""
-    size = F.sum(F.octet_length("category") + BYTES_PER_CODE)
-    return {r["column_name"]: (r["n"], r["size"]) for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), size.alias("size")).collect()}
-
-
-def encode_categories(df: DataFrame, codes: DataFrame, columns: list[str], counts: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+def encode_categories(df: DataFrame, vocabularies: Vocabularies, columns: list[str]) -> DataFrame:
     """Replace each string column with its code as a double, under the same name.
 
-    ``codes`` has column_name, category and code, each category once. A value not
-    listed, and a null, gets the number of codes of its column. Rows are joined with
-    the codes: all short vocabularies share one broadcast, and a long one is shuffled
-    with the rows, where adaptive execution splits hot values.
+    A value not listed, and a null, gets the number of codes of its column. Short
+    vocabularies are looked up in place, most frequent values first. Rows are joined with
+    the codes of long ones, where adaptive execution splits hot values.
     """
-    counts = code_counts(codes) if counts is None else counts
-    present = [c for c in columns if c in df.columns]
-    long = [c for c in present if counts.get(c, (0, 0))[1] > BROADCAST_BYTES]
-    # One key for column and category gives all short columns the same plan, which Spark broadcasts once.
-    key = F.concat("column_name", F.lit("\0"), "category")
-    short = codes.where(~F.col("column_name").isin(long)) if long else codes
-    coded = df
-    for i, c in enumerate(present):
-        ref = F.col(col_ref(c)).cast("string")
-        if c in long:
-            own = codes.where(F.col("column_name") == c).select(F.col("category").alias(f"__key_{i}"), F.col("code").alias(f"__code_{i}"))
-        else:
-            own = F.broadcast(short.select(key.alias(f"__key_{i}"), F.col("code").alias(f"__code_{i}")))
-            ref = F.concat(F.lit(c + "\0"), ref)
-        coded = coded.join(own, ref == F.col(f"__key_{i}"), "left")
-    out = []
-    for c in df.columns:
-        if c in present:
-            unlisted = F.lit(float(counts.get(c, (0, 0))[0]))
-            out.append(F.coalesce(F.col(f"__code_{present.index(c)}").cast("double"), unlisted).alias(c))
+    from txnscore.operators.trees import sql_string
+
+    exprs = {}
+    for i, c in enumerate(c for c in columns if c in df.columns):
+        n = vocabularies.counts.get(c, 0)
+        if n and c not in vocabularies.listed:
+            own = vocabularies.codes.where(F.col("column_name") == c).select(F.col("category").alias(f"__key_{i}"), F.col("code").alias(f"__code_{i}"))
+            if vocabularies.sizes[c] <= BROADCAST_BYTES:
+                own = F.broadcast(own)
+            df = df.join(own, F.col(col_ref(c)).cast("string") == F.col(f"__key_{i}"), "left")
+            code = f"CAST(__code_{i} AS DOUBLE)"
+        elif n:
+            codes, categories = zip(*sorted(vocabularies.listed[c]))
+            place = f"array_position(array({', '.join(map(sql_string, categories))}), CAST({col_ref(c)} AS STRING))"
+            code = f"get(array({', '.join(f'{k}D' for k in codes)}), CAST({place} AS INT) - 1)"
         else:
-            out.append(F.col(col_ref(c)))
-    return coded.select(*out)
+            code = "NULL"
+        exprs[c] = f"COALESCE({code}, {n}D) AS {col_ref(c)}"
+    return df.selectExpr(*[exprs.get(c, col_ref(c)) for c in df.columns if not c.startswith(("__key_", "__code_"))])
 
 
 def string_index_per_batch(
@@ -216,7 +230,7 @@ __all__ = [
     "fit_fill_values",
     "apply_fills",
     "fit_vocabularies",
-    "code_counts",
+    "Vocabularies",
     "encode_categories",
     "string_index_per_batch",
     "assemble",

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnscore.operators.ranking import running_totals
 from txnscore.schema import col_ref
 
 
@@ -31,6 +33,44 @@ def pr_auc(df: DataFrame, score: str | Column, label: str = "label", num_bins: i
     return float(ev.evaluate(data))
 
 
+def pr_auc_by_group(df: DataFrame, group: str, score: str, label: str, weight: str) -> DataFrame:
+    """``group`` and the ``pr_auc`` of its rows, as ``pr_auc`` defines it; null without positives.
+
+    Each row stands for ``weight`` equal ones. All curves are summed in one pass over the
+    distinct scores, whatever the number of groups.
+    """
+    points = df.groupBy(group, score).agg(F.sum(weight).alias("n"), F.sum(F.when(F.col(label) == 1, F.col(weight)).otherwise(0)).alias("hits"))
+    curve = running_totals(points, [F.col(score).desc()], ["n", "hits"], group=group)
+    precision = F.col("total_hits") / F.col("total_n")
+    before = F.try_divide(F.col("total_hits") - F.col("hits"), F.col("total_n") - F.col("n"))
+    area = F.sum(F.col("hits") * (precision + F.coalesce(before, precision)) / 2)
+    return curve.groupBy(group).agg(F.try_divide(area, F.sum("hits")).alias("pr_auc"))
+
+
+def alert_thresholds(df: DataFrame, probability: str, label: str) -> DataFrame:
+    """Rows and positives flagged at every whole percentage from 0 to 100, with precision and recall.
+
+    A row is flagged from the threshold that its probability reaches. Rows are counted
+    once, by the highest such threshold; the totals are taken over these 101 counts.
+    """
+    splits = [t / 100 for t in range(101)] + [float("inf")]
+    reached = Bucketizer(splits=splits, inputCol="__p", outputCol="step")
+    rows = reached.transform(df.select(F.col(col_ref(probability)).alias("__p"), F.col(col_ref(label)).alias("__label")))
+    counts = rows.groupBy("step").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("__label") == 1).alias("hits"))
+    steps = df.sparkSession.range(101).select(F.col("id").cast("int").alias("threshold_pct"))
+    above = Window.orderBy(F.col("threshold_pct").desc())
+    totals = steps.join(counts, F.col("threshold_pct") == F.col("step"), "left").select(
+        "threshold_pct",
+        F.coalesce(F.sum("n").over(above), F.lit(0)).alias("n_flagged"),
+        F.coalesce(F.sum("hits").over(above), F.lit(0)).alias("n_caught"),
+        F.coalesce(F.sum("hits").over(Window.partitionBy(F.lit(0))), F.lit(0)).alias("positives"),
+    )
+    return totals.select(
+        "threshold_pct", "n_flagged", "n_caught",
+        F.try_divide("n_caught", "n_flagged").alias("precision"), F.try_divide("n_caught", "positives").alias("recall"),
+    )
+
+
 def p_fraud(probability: str = "probability") -> Column:
     """Fraud probability: the second slot of the class-probability array."""
     return F.col(probability)[1]

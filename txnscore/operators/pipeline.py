@@ -17,6 +17,7 @@ code. Nothing in a row's score depends on the other rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from txnscore import KEY
 from txnscore.operators import trees
-from txnscore.operators.encoding import apply_fills, code_counts, encode_categories
+from txnscore.operators.encoding import Vocabularies, apply_fills, encode_categories, fill_sql
 from txnscore.schema import col_ref, parse_type
 
 SCORE_COLUMNS = ("prediction", "probability")
@@ -35,6 +36,21 @@ SPEC_SCHEMA = (
 CODES_SCHEMA = "column_name string, category string, code int"
 
 
+COMPLETE = "COMPLETE"
+
+
+def file_system(spark: SparkSession, path: str):
+    """Spark's file system of a path, and the path for it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def saved_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of a saved pipeline, oldest first."""
+    files, pattern = file_system(spark, f"{path.rstrip('/')}/version-*/{COMPLETE}")
+    return sorted(found.getPath().getParent().toString() for found in files.globStatus(pattern) or [])
+
+
 @dataclass
 class ScoringPipeline:
     spec: DataFrame
@@ -43,7 +59,7 @@ class ScoringPipeline:
     key: str = KEY
     _cache: dict = field(default_factory=dict, repr=False)
 
-    # -- model state on the driver (bounded: one row per feature and node) --
+    # -- model state on the driver (bounded: features, nodes and short vocabularies) --
     def _spec_rows(self) -> list:
         if "spec" not in self._cache:
             self._cache["spec"] = sorted(self.spec.collect(), key=lambda r: r["position"])
@@ -69,11 +85,10 @@ class ScoringPipeline:
             if r["column_name"] not in (self.key, *SCORE_COLUMNS)
         }
 
-    def code_counts(self) -> dict[str, tuple[int, int]]:
-        """Number and size of each string feature's codes."""
-        if "counts" not in self._cache:
-            self._cache["counts"] = code_counts(self.codes)
-        return self._cache["counts"]
+    def vocabularies(self) -> Vocabularies:
+        if "vocabularies" not in self._cache:
+            self._cache["vocabularies"] = Vocabularies.of(self.codes)
+        return self._cache["vocabularies"]
 
     def node_rows(self) -> list[dict]:
         if "nodes" not in self._cache:
@@ -100,7 +115,7 @@ class ScoringPipeline:
 
     def encode(self, filled: DataFrame) -> DataFrame:
         """String features as their saved codes; unlisted values get the code count."""
-        return encode_categories(filled, self.codes, self.string_features(), self.code_counts())
+        return encode_categories(filled, self.vocabularies(), self.string_features())
 
     def score(self, filled: DataFrame) -> DataFrame:
         """``margin``, ``probability`` and ``prediction`` for filled rows."""
@@ -108,8 +123,6 @@ class ScoringPipeline:
 
     def margin_on_raw(self, df: DataFrame):
         """Margin of unfilled rows as one expression, filling inside each test."""
-        from txnscore.operators.encoding import fill_sql
-
         present = {f.name: f.dataType for f in df.schema.fields}
         types = self.feature_types()
         fills = self.fills()
@@ -120,6 +133,16 @@ class ScoringPipeline:
         """Key, ``margin``, ``probability``, ``prediction`` and ``keep`` columns; reads only what the trees test."""
         return self.score(self.fill(df)).select(self.key, "margin", "probability", "prediction", *[F.col(col_ref(k)) for k in keep])
 
+    def predict_beside(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` unchanged, with the fraud probability in a new column; missing values are filled for the trees alone."""
+        return df.withColumn(name, trees.score_columns(self.margin_on_raw(df))["probability"][1])
+
+    def predict_without_each(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """``keep`` columns and margins of every row with each tested feature missing in turn."""
+        types, fills = self.feature_types(), self.fills()
+        missing = {c: fill_sql(c, fills[c], types[c], present={}) for c in types}
+        return trees.margins_without_each(self.fill(df), self.node_rows(), missing, list(keep))
+
     def transform(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Rows in the prediction table's layout, plus ``margin`` and ``keep`` columns."""
         feats = self.feature_names()
@@ -133,19 +156,35 @@ class ScoringPipeline:
 
     # -- persistence -----------------------------------------------------------
     def save(self, path: str, overwrite: bool = True) -> str:
-        """Write the three tables under ``path``; an earlier copy is replaced."""
-        mode = "overwrite" if overwrite else "errorifexists"
-        self.spec.coalesce(1).write.mode(mode).parquet(f"{path}/spec")
-        self.codes.coalesce(1).write.mode(mode).parquet(f"{path}/codes")
-        self.nodes.coalesce(1).write.mode(mode).parquet(f"{path}/nodes")
+        """Write the three tables as a new version under ``path``, which then replaces the earlier one.
+
+        The version counts from the moment when its last file, an empty marker, is there.
+        A save that fails before leaves the earlier version in use. Earlier versions stay
+        on disk, for readers that still use them; their owner may delete them.
+        """
+        spark = self.spec.sparkSession
+        versions = saved_versions(spark, path)
+        if versions and not overwrite:
+            raise FileExistsError(f"{path} already holds a pipeline")
+        number = int(versions[-1].rsplit("version-", 1)[1].split("-")[0]) + 1 if versions else 1
+        folder = f"{path.rstrip('/')}/version-{number:06d}-{uuid.uuid4().hex[:8]}"
+        self.spec.coalesce(1).write.parquet(f"{folder}/spec")
+        self.codes.write.parquet(f"{folder}/codes")
+        self.nodes.coalesce(1).write.parquet(f"{folder}/nodes")
+        files, marker = file_system(spark, f"{folder}/{COMPLETE}")
+        files.create(marker, False).close()
         return path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, key: str = KEY) -> "ScoringPipeline":
+        """The latest complete version under ``path``."""
+        versions = saved_versions(spark, path)
+        if not versions:
+            raise FileNotFoundError(f"{path} holds no complete pipeline")
         return cls(
-            spec=spark.read.parquet(f"{path}/spec"),
-            codes=spark.read.parquet(f"{path}/codes"),
-            nodes=spark.read.parquet(f"{path}/nodes"),
+            spec=spark.read.parquet(f"{versions[-1]}/spec"),
+            codes=spark.read.parquet(f"{versions[-1]}/codes"),
+            nodes=spark.read.parquet(f"{versions[-1]}/nodes"),
             key=key,
         )
 

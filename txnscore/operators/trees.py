@@ -177,7 +177,19 @@ def _tree_sql(tree: dict[int, dict], node_id: int, ref_of, above: frozenset[int]
         test = "FALSE"
     left = _tree_sql(tree, lc, ref_of, above) if lc in tree else _leaf_value(node)
     right = _tree_sql(tree, rc, ref_of, above) if rc in tree else _leaf_value(node)
-    return f"CASE WHEN COALESCE({test}, FALSE) THEN {left} ELSE {right} END"
+    # A test of a null goes right too. IF compiles to the least code, of which a stage holds a limited amount.
+    return f"IF({test}, {left}, {right})"
+
+
+def tree_terms(node_rows: list[dict], ref_of=None) -> dict[int, str]:
+    """The weighted output of each tree as SQL text, in the order in which they are added up."""
+    ref_of = ref_of or col_ref
+    trees: dict[int, dict[int, dict]] = {}
+    weights: dict[int, float] = {}
+    for r in node_rows:
+        trees.setdefault(r["tree_id"], {})[r["node_id"]] = r
+        weights[r["tree_id"]] = r["tree_weight"]
+    return {t: f"{sql_double(weights[t])} * ({_tree_sql(trees[t], 0, ref_of)})" for t in sorted(trees) if 0 in trees[t]}
 
 
 def margin_sql(node_rows: list[dict], ref_of=None) -> str:
@@ -187,18 +199,32 @@ def margin_sql(node_rows: list[dict], ref_of=None) -> str:
     column of that name. The text is parsed once by Spark, which keeps the
     cost of building a plan independent of the number of nodes.
     """
-    ref_of = ref_of or col_ref
-    trees: dict[int, dict[int, dict]] = {}
-    weights: dict[int, float] = {}
+    return " + ".join(tree_terms(node_rows, ref_of).values()) or "0.0D"
+
+
+def margins_without_each(df: DataFrame, node_rows: list[dict], fills: dict[str, str], keep: list[str]) -> DataFrame:
+    """``keep`` columns, ``margin``, and ``column_name`` and ``margin_without`` for each tested feature.
+
+    ``df`` holds filled rows; ``fills`` has the SQL text of each feature's fill value. One
+    projection computes every tree once, and again only for the features that it tests.
+    """
+    tested: dict[str, set[int]] = {}
     for r in node_rows:
-        trees.setdefault(r["tree_id"], {})[r["node_id"]] = r
-        weights[r["tree_id"]] = r["tree_weight"]
-    terms = [
-        f"{sql_double(weights[tid])} * ({_tree_sql(trees[tid], 0, ref_of)})"
-        for tid in sorted(trees)
-        if 0 in trees[tid]
-    ]
-    return " + ".join(terms) if terms else "0.0D"
+        if r["feature"] is not None:
+            tested.setdefault(r["feature"], set()).add(r["tree_id"])
+    whole = tree_terms(node_rows)
+    columns = {f"__t{t}": sql for t, sql in whole.items()}
+    variants = []
+    for i, feature in enumerate(sorted(tested)):
+        own = [r for r in node_rows if r["tree_id"] in tested[feature]]
+        terms = tree_terms(own, lambda name: fills[name] if name == feature else col_ref(name))
+        columns |= {f"__t{t}_{i}": sql for t, sql in terms.items()}
+        total = " + ".join(f"__t{t}_{i}" if t in terms else f"__t{t}" for t in whole) or "0.0D"
+        variants.append(f"struct({sql_string(feature)} AS column_name, {total} AS margin_without)")
+    outputs = df.selectExpr(*map(col_ref, keep), *[f"{sql} AS {name}" for name, sql in columns.items()])
+    total = " + ".join(f"__t{t}" for t in whole) or "0.0D"
+    each = f"array({', '.join(variants)})" if variants else "CAST(array() AS array<struct<column_name:string,margin_without:double>>)"
+    return outputs.selectExpr(*map(col_ref, keep), f"{total} AS margin", f"inline({each})")
 
 
 def margin_expression(node_rows: list[dict], ref_of=None) -> Column:

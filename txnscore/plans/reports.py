@@ -211,7 +211,7 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = prepare.impute_unknown(prepare_job(*raw_inputs(spark, data_dir)))
     strings = prepare.categorical_features(joined)
     vocab = encoding.fit_vocabularies(joined, strings)
-    coded = encoding.encode_categories(joined, vocab, strings)
+    coded = encoding.encode_categories(joined, encoding.Vocabularies.of(vocab.persist(StorageLevel.MEMORY_AND_DISK)), strings)
     return coded.select(KEY, *strings)
 
 
@@ -297,11 +297,11 @@ def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train, evaluate and save the whole pipeline; also write the prepared stage's catalogue."""
-    joined = prepare_job(*raw_inputs(spark, data_dir))
-    result = training.train_pipeline(spark, joined)
+    joined = prepare_job(*raw_inputs(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     path = model_path or new_folder(spark, "pipeline")
-    result.pipeline.save(path, overwrite=True)
     profile.export_catalog(profile.column_catalog(joined), f"{path}/catalog_prepared")
+    result = training.train_pipeline(spark, joined)
+    result.pipeline.save(path, overwrite=True)
     result.prepared.unpersist()
     return result.metrics
 

@@ -76,6 +76,19 @@ def read_message_files_stream(
     return reader.load(folder).select(*[f.name for f in MESSAGE_SCHEMA.fields])
 
 
+def from_end(stream: DataFrame, messages: DataFrame, position: str) -> DataFrame:
+    """The stream's messages beyond those that ``messages`` holds when it first starts.
+
+    The last offset of each topic partition is written to ``position`` once, and read from
+    there after a restart, so that messages that came in between are not left out.
+    """
+    spark = stream.sparkSession
+    ends = messages.groupBy("topic", "partition").agg(F.max("offset").alias("end"))
+    ends.write.mode("ignore").parquet(position)
+    known = F.broadcast(spark.read.parquet(position))  # one row per topic partition
+    return stream.join(known, ["topic", "partition"], "left").where(F.col("offset") > F.coalesce("end", F.lit(-1))).select(stream.columns)
+
+
 def _with_retries(action, retries: int, backoff_seconds: float):
     attempt = 0
     while True:
@@ -101,24 +114,20 @@ def publish(
 
     With ``bootstrap_servers`` the rows go to the Kafka topic ``topic`` and
     each producer retries failed sends itself; a send that still fails fails
-    the job. Otherwise ``target`` is a folder that receives Parquet message
-    files. A failed write is retried as a whole, and raises after the last
-    attempt, so no row is silently dropped.
+    the job, because sending everything again would repeat what has arrived.
+    Otherwise ``target`` is a folder that receives Parquet message files; a failed
+    write leaves no file, is retried as a whole, and raises after the last attempt.
     """
     out = messages.select(F.col("key").cast("string").alias("key"), F.col("value").cast("binary").alias("value"))
     if bootstrap_servers:
-        def send():
-            (
-                out.write.format("kafka")
-                .option("kafka.bootstrap.servers", bootstrap_servers)
-                .option("topic", topic or target)
-                .option("kafka.retries", str(retries))
-                .option("kafka.acks", "all")
-                .option("kafka.enable.idempotence", "true")
-                .save()
-            )
+        (
+            out.write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic or target)
+            .option("kafka.retries", str(retries))
+            .option("kafka.acks", "all")
+            .option("kafka.enable.idempotence", "true")
+            .save()
+        )
     else:
-        def send():
-            out.write.mode(mode).parquet(target)
-
-    _with_retries(send, retries, backoff_seconds)
+        _with_retries(lambda: out.write.mode(mode).parquet(target), retries, backoff_seconds)

@@ -71,7 +71,7 @@ def start_scoring(
     key order; by default they are printed.
     """
     pipeline.node_rows()
-    pipeline.code_counts()
+    pipeline.vocabularies()
 
     def transform(batch: DataFrame) -> DataFrame:
         return batch
