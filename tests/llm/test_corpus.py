@@ -227,6 +227,28 @@ def test_class_model_beats_single_words_on_held_out_texts(spark):
     assert len(scored) > 5 and all(r["score"] > r["base_score"] for r in scored)
 
 
+def test_frequent_words_beyond_the_seeds_join_the_class_they_fit(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "SEED_WORDS", 12)
+    monkeypatch.setattr(class_model, "PRIOR_WEIGHT", 1.0)
+    pick = random.Random(6)
+    # made-up texts that take a word of each kind in turn; a few words of each kind are much more frequent
+    word = lambda kind: f"{kind}{pick.randint(0, 3) if pick.random() < 0.7 else pick.randint(4, 30)}"
+    docs = spark.createDataFrame([(i, " ".join(word(k) for _ in range(40) for k in "xyz")) for i in range(150)], "doc_id long, text string")
+    model = class_model.fit_class_model(docs, class_model.count_words(docs))
+    kinds = defaultdict(set)
+    for w, i in model.ids.items():
+        kinds[int(model.word_class[i])].add(w[:1])
+    assert len(model.ids) == 93 and all(len(k) == 1 for k in kinds.values())
+    assert max(kinds) < class_model.LEAST_CLASSES
+
+
+def test_common_words_are_the_most_frequent_ones(spark):
+    counts = spark.createDataFrame([(f"w{i}", i) for i in range(1, 200)] + [("", 999)], "word string, n long")
+    found = class_model.common_words(counts, 50)
+    assert 40 <= len(found) <= 50 and list(found["n"]) == list(range(199, 199 - len(found), -1))
+    assert len(class_model.common_words(counts, 1000)) == 199 and len(class_model.common_words(counts, 0)) == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
