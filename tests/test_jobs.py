@@ -62,3 +62,14 @@ def test_reloaded_model_and_probability_arrays_agree_with_scores(spark, small):
     check, area = reports.model_reload_check(spark, small).first(), reports.frozen_pr_auc(spark, small).first()
     assert (check["n_rows"], check["n_mismatch"]) == (area["n_rows"], 0)
     assert check["pr_auc_before"] == check["pr_auc_after"] == pytest.approx(area["pr_auc"], abs=1e-12)
+
+
+def test_exported_schemas_name_every_surviving_column(spark, small, tmp_path):
+    got = [tuple(r) for r in reports.schema_export(spark, small, path=str(tmp_path)).collect()]
+    prepared = sorted(reports.prepare_job(*raw_inputs(spark, small)).dtypes)
+    assert sorted(r[1:] for r in got if r[0] == "prepared") == prepared
+    features = [c for c, _ in prepared if c not in ("TransactionID", "isFraud")]
+    assert sorted(r[1:] for r in got if r[0] == "features") == [(c, "double") for c in features]
+    written = spark.read.options(header=True).csv(str(tmp_path / "features" / "catalog_csv"))
+    assert [r["column_name"] for r in written.collect()] == features
+    assert json.loads(spark.read.text(str(tmp_path / "prepared" / "fields_json")).first()[0]) == [c for c, _ in prepared]

@@ -79,6 +79,23 @@ def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat
 
 
+def schema_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Column names and types of the prepared table and of the model's feature vector.
+
+    Each stage's catalogue is also written below ``path``, as CSV and as a JSON list of names.
+    Only the tables' columns matter from here on, so no row is assembled.
+    """
+    path = path or new_folder(spark, "schemas")
+    prepared = prepare_job(*raw_inputs(spark, data_dir)).limit(0)
+    features = encoding.assemble(prepared, [c for c in prepared.columns if c not in (KEY, LABEL)], keep_invalid=True).select("features")
+    stages = []
+    for stage, table in (("prepared", prepared), ("features", features)):
+        columns = profile.column_catalog(table).select("column_name", "data_type")
+        profile.export_catalog(columns, f"{path}/{stage}")
+        stages.append(columns.select(F.lit(stage).alias("stage"), "column_name", "data_type"))
+    return stages[0].unionByName(stages[1])
+
+
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     t, _ = raw_inputs(spark, data_dir)
     return profile.preview(t, PREVIEW_COLUMNS, 5, KEY)
