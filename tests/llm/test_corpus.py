@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -185,6 +186,22 @@ def test_main_text_of_pages(spark):
     assert got == {1: "T & x one two three four", 2: "", 3: ""} | {i: f"Story {i}" for i in range(10, 40)}
 
 
+def test_furniture_inside_an_article_is_told_by_its_name():
+    # made-up page
+    names = "post-comments reader-comments user-comments ad-slot global-nav sidebar-left advert_top site-header comments comment-list".split()
+    kept = "post-header has-sidebar content main lead post-body articles additional advice-".split()
+    html = "<article><p>Story</p>" + "".join(f"<div class='x {n}'>{n}</div>" for n in names + kept) + "</article>"
+    assert [text for _, text in html_text.PageParser(html).text_blocks()] == ["Story", *kept]
+
+
+def test_hostile_pages_end_soon():
+    # made-up pages: a long class name of furniture that ends otherwise, and elements that are never closed
+    began = time.monotonic()
+    html_text.PageParser(f"<div class='{'advert_' * 5000}!'>text</div>")
+    html_text.PageParser("<div>" * 5000 + "text")
+    assert time.monotonic() - began < 5
+
+
 def test_near_copies_keep_their_headline(spark):
     page = lambda i: f"<article><h1>Storm</h1><p>Wind reached {i} knots<div>Print this</div></article>"
     pages = spark.createDataFrame([(i, "http://c.example/", page(i)) for i in range(12)], "page_id long, url string, html string")

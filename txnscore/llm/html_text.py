@@ -11,6 +11,7 @@ adverts, forms and the like are not.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -30,17 +31,27 @@ MAIN = ("article", "main")
 PROSE = {*MAIN, "h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
 # Elements that are furniture by their tag even around an article, such as a list of teasers.
 ASIDE = FURNITURE - {"header", "form"}
-# A class, id or role that names page furniture as a whole; "has-sidebar" only tells of some.
-_PURPOSE = (
-    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|sidebar|"
-    r"complementary|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|comments?|disqus|replies|share|sharing|social|related|"
-    r"newsletter|subscribe|signup|login|search|form)"
-)
-NAMED = re.compile(
-    rf"(?:(?:site|page|main|top|bottom|left|right|primary|secondary)[_-]+)*{_PURPOSE}"
-    rf"(?:[_-]+(?:{_PURPOSE}|area|bar|box|buttons?|container|icons?|items?|links?|lists?|posts?|section|widget|wrapper|\d+))*",
-    re.I,
+# Parts of a class, id or role that names page furniture as a whole; "has-sidebar" only tells of some.
+PURPOSES = set(
+    "ad ads banner menu nav navbar navigation breadcrumb breadcrumbs header masthead footer sidebar complementary cookie cookies consent gdpr "
+    "notice notices alert popup modal overlay comment comments disqus replies share sharing social related newsletter subscribe signup login search form".split()
 )
+PURPOSE_STARTS = ("advert", "sponsor", "promo")
+PLACES = set("site page main global top bottom left right primary secondary".split())
+PIECES = set("area bar box button buttons container icon icons item items link links list lists post posts section slot widget wrapper".split())
+# Before a purpose these name what readers say, but also parts of the article, such as a post's header.
+SPEAKERS, SPOKEN = set("post article reader readers user users visitor".split()), {"comment", "comments", "replies"}
+
+
+def names_furniture(name: str) -> bool:
+    """Whether a class, id or role, taken apart at hyphens and underscores, names furniture and nothing else."""
+    parts = re.split("[_-]+", name.lower())
+    before = PLACES | SPEAKERS if SPOKEN.intersection(parts) else PLACES
+    first = next((i for i, part in enumerate(parts) if part not in before), len(parts))
+    purpose = lambda part: part in PURPOSES or part.startswith(PURPOSE_STARTS)
+    return first < len(parts) and purpose(parts[first]) and all(purpose(x) or x in PIECES or x in PLACES or x.isdecimal() for x in parts[first:])
+
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|<(?:[!/?A-Za-z][^>]*)\Z", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
@@ -60,6 +71,7 @@ class PageParser:
         self.has_article = False
         # Of each open element: tag, branch, the kind of its blocks, children. Furniture is "named" or "tagged".
         self.open = [("", "", "loose", [])]
+        self.open_tags: Counter[str] = Counter()
         self.words: list[str] = []
         at = 0
         while token := _TOKEN.search(html, at):
@@ -97,10 +109,9 @@ class PageParser:
         self.flush()
         if tag in VOID:
             return
-        tags = [x[0] for x in self.open]
-        if "p" in tags[1:]:
+        if self.open_tags["p"]:
             self.end("p")
-        elif tag == tags[-1] and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
+        elif tag == self.open[-1][0] and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self.close()
         names = {}
         for m in _ATTRIBUTE.finditer(attributes or ""):
@@ -109,12 +120,13 @@ class PageParser:
         label = tag + "".join(f".{re.sub(r'[^A-Za-z]+', '', x)}" for x in names.get("class", "").split()[:1])
         children.append(label)
         self.open.append((tag, f"{parent}/{label}", self.kind_of(tag, names, kind), []))
+        self.open_tags[tag] += 1
 
     def kind_of(self, tag: str, names: dict[str, str], around: str) -> str:
         """The kind of blocks in an element, given that of the element around it."""
         if tag in MAIN:
             # Articles inside an article's furniture are comments and teasers.
-            if around in ("named", "tagged") and any(x[0] == "article" for x in self.open):
+            if around in ("named", "tagged") and self.open_tags["article"]:
                 return around
             kind = {"named": "wrapped", "tagged": "aside", "loose": "main"}.get(around, around)
             self.has_article |= tag == "article" and kind == "main"
@@ -123,19 +135,20 @@ class PageParser:
             return "tagged"
         if tag in FURNITURE and not (tag == "header" and around not in ("loose", "named")):
             return "named"
-        named = "hidden" in names or any(NAMED.fullmatch(x) for k in ("class", "id", "role") for x in names.get(k, "").split())
+        named = "hidden" in names or any(names_furniture(x) for k in ("class", "id", "role") for x in names.get(k, "").split())
         return "named" if named and tag not in ("html", "body") else around
 
     def end(self, tag: str) -> None:
         if tag in INLINE:
             return
         self.flush()
-        if any(x[0] == tag for x in self.open[1:]):
+        if self.open_tags[tag]:
             while self.close() != tag:
                 pass
 
     def close(self) -> str:
         tag, branch, kind, children = self.open.pop()
+        self.open_tags[tag] -= 1
         if children and kind not in ("named", "tagged"):
             self.layouts.append((branch, " ".join(children)))
         return tag
