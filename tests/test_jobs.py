@@ -54,6 +54,12 @@ def test_appended_table_holds_the_scored_rows(spark, small):
     assert {r["prediction"]: r["n_rows"] for r in reports.table_scan(spark, small).collect()} == Counter(r["prediction"] for r in want)
 
 
+def test_saved_trees_load_back(spark, small):
+    saved = duck(small).execute("SELECT tree_id, node_id, feature, threshold, leaf_value FROM gbt_nodes").fetchall()
+    loaded = reports.model_save(spark, small).select("tree_id", "node_id", "feature", "threshold", "leaf_value")
+    assert rows_of(loaded.collect()) == rows_of(saved)
+
+
 def test_reloaded_model_and_probability_arrays_agree_with_scores(spark, small):
     scores = {(r["TransactionID"], *r["probability"]) for r in reports.gbt_score(spark, small).collect()}
     arrays = reports.probability_array(spark, small)
