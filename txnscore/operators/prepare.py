@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from txnscore import KEY, LABEL
 from txnscore.functions.hashing import unit_interval
-from txnscore.schema import col_ref, is_floating, is_integral, parse_type, type_name
+from txnscore.schema import col_ref, is_floating, parse_type, type_name
 
 UNKNOWN = "UNKNOWN"
 TRAIN, TEST = "train", "test"

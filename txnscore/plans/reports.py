@@ -20,7 +20,6 @@ from txnscore.operators import encoding, evaluation, prepare, profile, validatio
 from txnscore.operators.pipeline import ScoringPipeline
 from txnscore.plans import training
 from txnscore.plans.prepare import dedupe_and_join, prepare_job, raw_inputs
-from txnscore.schema import col_ref
 from txnscore.scratch import new_folder
 from txnscore.sources import catalog, files, tables, topic
 

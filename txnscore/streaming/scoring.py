@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore import KEY
 from txnscore.functions.messages import json_decode, message_schema, whole_numbers
 from txnscore.operators.pipeline import ScoringPipeline
 from txnscore.schema import col_ref, parse_type
