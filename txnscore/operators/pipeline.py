@@ -1,6 +1,6 @@
 """The saved scoring pipeline: feature order, fill values, vocabularies and trees.
 
-A pipeline is three small tables:
+A pipeline is three small tables, and a fourth once it is calibrated:
 
 * ``spec``  - ``position, column_name, source_type, sink_type, fill_number,
   fill_text``: the prediction table's columns in order. The key comes first,
@@ -9,6 +9,8 @@ A pipeline is three small tables:
 * ``codes`` - ``column_name, category, code``: the vocabulary of each string
   feature.
 * ``nodes`` - the trees in the node-table layout of ``trees``.
+* ``calibration`` - the fraud frequency observed in each range of probabilities,
+  in the layout of ``calibration``.
 
 Batch and stream scoring call the same ``transform``: fill missing values,
 evaluate the trees on the filled values, and store each string feature as its
@@ -57,6 +59,7 @@ class ScoringPipeline:
     codes: DataFrame
     nodes: DataFrame
     key: str = KEY
+    calibration: DataFrame | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     # -- model state on the driver (bounded: features, nodes and short vocabularies) --
@@ -156,7 +159,7 @@ class ScoringPipeline:
 
     # -- persistence -----------------------------------------------------------
     def save(self, path: str, overwrite: bool = True) -> str:
-        """Write the three tables as a new version under ``path``, which then replaces the earlier one.
+        """Write the tables as a new version under ``path``, which then replaces the earlier one.
 
         The version counts from the moment when its last file, an empty marker, is there.
         A save that fails before leaves the earlier version in use. Earlier versions stay
@@ -171,6 +174,8 @@ class ScoringPipeline:
         self.spec.coalesce(1).write.parquet(f"{folder}/spec")
         self.codes.write.parquet(f"{folder}/codes")
         self.nodes.coalesce(1).write.parquet(f"{folder}/nodes")
+        if self.calibration is not None:
+            self.calibration.write.parquet(f"{folder}/calibration")
         files, marker = file_system(spark, f"{folder}/{COMPLETE}")
         files.create(marker, False).close()
         return path
@@ -181,11 +186,13 @@ class ScoringPipeline:
         versions = saved_versions(spark, path)
         if not versions:
             raise FileNotFoundError(f"{path} holds no complete pipeline")
+        files, steps = file_system(spark, f"{versions[-1]}/calibration")
         return cls(
             spec=spark.read.parquet(f"{versions[-1]}/spec"),
             codes=spark.read.parquet(f"{versions[-1]}/codes"),
             nodes=spark.read.parquet(f"{versions[-1]}/nodes"),
             key=key,
+            calibration=spark.read.parquet(steps.toString()) if files.exists(steps) else None,
         )
 
     @classmethod
