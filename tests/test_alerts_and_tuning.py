@@ -111,19 +111,33 @@ def test_backfill_adds_missed_payments_once(spark, small):
     scored.unpersist()
 
 
-def test_tuning_scores_folds_and_saves_the_best_depth(spark, medium):
+def fold_of(key):
+    return int(3 * int(hashlib.md5(f"42:fold:{key}".encode()).hexdigest()[:8], 16) / 2**32)
+
+
+def test_folds_are_scored_by_models_of_the_others(spark):
+    pick = random.Random(4)
+    rows = [(i, int(pick.random() < 0.3), None, pick.choice("ab")) for i in range(240)]
+    rows = [(i, y, y * 5 + pick.random() * 6, s) for i, y, _, s in rows]
+    df = spark.createDataFrame(rows, "TransactionID long, isFraud int, TransactionAmt double, ProductCD string")
+    got = {r[:2]: r[2:] for r in training.cross_validate(df, (1, 2), settings={"max_iter": 2})}
+    assert got.keys() == {(d, f) for d in (1, 2) for f in range(3)}
+    for (_, fold), (n, fraud, value) in got.items():
+        labels = [y for i, y, *_ in rows if fold_of(i) == fold]
+        assert (n, fraud) == (len(labels), sum(labels)) and fraud / n < value <= 1
+    # With all frauds in one fold, neither it nor the others can be scored.
+    one = df.where(F.col("TransactionID").isin([i for i, y, *_ in rows if not y or fold_of(i) == 1]))
+    assert {r[4] for r in training.cross_validate(one, (1,), settings={"max_iter": 1})} == {None}
+
+
+def test_tuning_saves_a_model_of_the_chosen_depth(spark, small):
     path = os.path.join(tempfile.mkdtemp(), "model")
-    rows = serving.tune_job(spark, medium, model_path=path, depths=(1, 2), settings={"max_iter": 2}).collect()
-    share = lambda text: int(hashlib.md5(text.encode()).hexdigest()[:8], 16) / 2**32
-    joined = duck(medium).execute("SELECT t.TransactionID, t.isFraud FROM (SELECT DISTINCT * FROM card_txns) t JOIN (SELECT DISTINCT * FROM txn_identity) i USING (TransactionID)").fetchall()
-    folds = [(int(3 * share(f"42:fold:{k}")), y) for k, y in joined if share(f"42:{k}") < 0.8]
-    assert {(r["max_depth"], r["fold"]): (r["n_rows"], r["n_fraud"]) for r in rows} == {
-        (d, f): (sum(g == f for g, _ in folds), sum(y for g, y in folds if g == f)) for d in (1, 2) for f in range(3)}
-    assert all(0 <= r["pr_auc"] <= 1 for r in rows)
-    best = training.best_depth([tuple(r)[:5] for r in rows], 5)
+    rows = serving.tune_job(spark, small, model_path=path, depths=(1, 2), settings={"max_iter": 2, "max_depth": 2}).collect()
+    best = training.best_depth([tuple(r)[:5] for r in rows], 2)
     assert {r["max_depth"] for r in rows if r["chosen"]} == {best}
-    nodes = ScoringPipeline.load(spark, path).nodes.where("tree_id = 0").count()
-    assert nodes <= 2 ** (best + 1) - 1
+    sizes = duck(small).execute(reports.SPLIT_CLASS_BALANCE_SQL).fetchall()
+    assert sum(r["n_rows"] for r in rows) == 2 * next(n for split, n, *_ in sizes if split == "train")
+    assert 1 < ScoringPipeline.load(spark, path).nodes.where("tree_id = 0").count() <= 2 ** (best + 1) - 1
 
 
 def test_best_depth_by_mean_and_then_size():
