@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnscore.operators import prepare
+from txnscore.plans.prepare import dedupe_and_join
 from txnscore.sources.tables import read_table
 
 
@@ -63,3 +64,21 @@ def test_conform_schema(spark):
     assert out.columns == ["a", "TransactionID", "b"]
     assert dict(out.dtypes) == {"a": "double", "TransactionID": "bigint", "b": "string"}
     assert out.first()["a"] == 2.5
+
+
+def test_sparse_columns_are_found_among_many_whatever_copies_a_key_has(spark):
+    # The ten copies of key 0 count once.
+    present = [(0, *["x"] * 70)] * 10
+    rows = spark.createDataFrame(present + [(i, *["x"] * 68, None, "x" if i == 1 else None) for i in range(1, 20)],
+                                 "TransactionID bigint, " + ", ".join(f"c{i} string" for i in range(70)))
+    flags = prepare.presence_per_key(rows)
+    assert flags.count() == 20 and flags.columns == rows.columns
+    assert prepare.sparse_columns(flags) == ["c68"]  # 19 of 20 keys lack it, 18 of 20 lack c69
+
+
+def test_wide_tables_are_dealt_into_parts_that_fit_a_task(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "TASK_BYTES", 320)
+    t = spark.range(200).selectExpr("id AS TransactionID", "'x' AS a")
+    joined = dedupe_and_join(t, t.select("TransactionID"))
+    assert joined.rdd.getNumPartitions() == 20 and joined.count() == 200
+    assert prepare.parts_by_size(t.limit(3)) is None
