@@ -28,3 +28,11 @@ def test_training_needs_both_classes(spark, small, label):
     rows = reports.dedupe_and_join(*reports.raw_inputs(spark, small)).where(f"isFraud = {label}")
     with pytest.raises(ValueError):
         training.prepare_training(rows.select("TransactionID", "isFraud", "TransactionAmt", "ProductCD"))
+
+
+def test_trees_are_fitted_on_no_more_parts_than_tasks_can_run(spark, small):
+    rows = reports.dedupe_and_join(*reports.raw_inputs(spark, small)).select("TransactionID", "isFraud", "TransactionAmt", "ProductCD")
+    prepared = training.prepare_training(rows.repartition(40))
+    assert prepared.train.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert prepared.train.count() + prepared.test.count() == rows.count()
+    prepared.unpersist()
