@@ -103,3 +103,16 @@ def test_stream_jobs_read_a_table_of_part_files_and_restart(spark, small):
     later.repartition(2).write.mode("append").parquet(table)
     both = streams.stream_microbatch(spark, folder, **places)
     assert sorted(map(tuple, both.select("partition", "offset").collect())) == sorted(map(tuple, msgs.select("partition", "offset").collect()))
+
+
+def test_one_message_file_is_worked_on_by_many_tasks(spark, small):
+    topic, msgs = message_files(spark, small, 1)
+    out, parts = tempfile.mkdtemp(), []
+
+    def transform(batch):
+        parts.append(batch.rdd.getNumPartitions())
+        return batch.select("partition", "offset")
+
+    run_to_end(run_microbatch(read_message_files_stream(spark, topic), transform, write_batch_folder(out), tempfile.mkdtemp()), 600)
+    assert parts == [spark.sparkContext.defaultParallelism]
+    assert spark.read.parquet(out).count() == msgs.count()

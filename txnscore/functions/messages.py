@@ -111,10 +111,10 @@ def json_decode(
         kept.append(reason_column(F.col("__value"), F.col("__payload"), key).alias(reason))
     fields = []
     for f in schema.fields:
-        ref = F.col("__payload")[f.name]
+        ref = f"__payload.{col_ref(f.name)}"
         if isinstance(f.dataType, T.StringType):
-            ref = F.when(ref != F.lit(BARE_NAN_TEXT), ref)
-        fields.append(ref.alias(f.name))
+            ref = f"IF({ref} != '{BARE_NAN_TEXT}', {ref}, NULL)"
+        fields.append(F.expr(f"{ref} AS {col_ref(f.name)}"))
     return parsed.select(*kept, *fields)
 
 
@@ -122,8 +122,8 @@ def whole_numbers(decoded: DataFrame, types: dict[str, T.DataType]) -> DataFrame
     """Bring int fields that were read as double back to int; fractions become null."""
     cols = []
     for f in decoded.schema.fields:
-        ref = F.col(col_ref(f.name))
+        ref = col_ref(f.name)
         if isinstance(types.get(f.name), T.IntegerType) and isinstance(f.dataType, T.DoubleType):
-            ref = F.when((ref == F.floor(ref)) & (F.abs(ref) < 2.0**31), ref.cast("int"))
-        cols.append(ref.alias(f.name))
-    return decoded.select(*cols)
+            ref = f"IF({ref} = FLOOR({ref}) AND ABS({ref}) < {2.0**31}D, CAST({ref} AS INT), NULL) AS {ref}"
+        cols.append(ref)
+    return decoded.selectExpr(*cols)

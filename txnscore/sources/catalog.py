@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscore.schema import col_ref
@@ -44,12 +43,10 @@ def conform_to_table(df: DataFrame, schema: T.StructType) -> DataFrame:
     present = set(df.columns)
     cols = []
     for f in schema.fields:
-        if f.name in present:
-            cols.append(F.col(col_ref(f.name)).try_cast(f.dataType).alias(f.name) if not isinstance(
-                f.dataType, T.ArrayType) else F.col(col_ref(f.name)).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+        cast = "CAST" if isinstance(f.dataType, T.ArrayType) or f.name not in present else "TRY_CAST"
+        value = col_ref(f.name) if f.name in present else "NULL"
+        cols.append(f"{cast}({value} AS {f.dataType.simpleString()}) AS {col_ref(f.name)}")
+    return df.selectExpr(*cols)
 
 
 def append_rows(spark: SparkSession, df: DataFrame, name: str, sort_key: str | None = None) -> None:

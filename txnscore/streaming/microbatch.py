@@ -27,6 +27,12 @@ def write_batch_folder(output: str, file_format: str = "parquet") -> Callable[[D
     return write
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """The batch in at least as many parts as tasks can run: one message file is often a single part."""
+    parts = batch.sparkSession.sparkContext.defaultParallelism
+    return batch if batch.rdd.getNumPartitions() >= parts else batch.repartition(parts)
+
+
 def apply_trigger(writer, trigger: str):
     """``available_now`` runs until the data present at start is done; ``once`` runs one
     batch; ``processing:<interval>`` (for example ``processing:10 seconds``) keeps running."""
@@ -57,7 +63,7 @@ def run_microbatch(
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        out = transform(batch)
+        out = transform(spread(batch))
         write(out, batch_id)
         if on_batch is not None:
             on_batch(out, batch_id)

@@ -43,7 +43,7 @@ def score_decoded(decoded: DataFrame, pipeline: ScoringPipeline, keep: tuple[str
     sink = conform_to_table(scored, pipeline.sink_schema())
     if not keep:
         return sink
-    return scored.select(*[F.col(col_ref(k)) for k in keep], *[F.col(col_ref(c)) for c in sink.columns])
+    return scored.selectExpr(*map(col_ref, keep), *map(col_ref, sink.columns))
 
 
 def score_messages(messages: DataFrame, pipeline: ScoringPipeline, keep: tuple[str, ...] = ()) -> DataFrame:
