@@ -51,6 +51,17 @@ def test_microbatch_union_equals_batch_decode(spark, medium):
         assert len(seen) == (4 + files_per_batch - 1) // files_per_batch
 
 
+def test_small_files_share_a_micro_batch(spark, small):
+    folder, (topic, msgs) = tempfile.mkdtemp(), message_files(spark, small, 4)
+    for table in ("feature_spec", "category_codes", "gbt_nodes"):
+        os.symlink(os.path.join(small, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
+    os.symlink(topic, os.path.join(folder, "txn_messages.parquet"))
+    for files_per_batch, batches in ((None, 1), (1, 4)):
+        out = os.path.join(tempfile.mkdtemp(), "out")
+        assert streams.stream_microbatch(spark, folder, output=out, **({"files_per_batch": files_per_batch} if files_per_batch else {})).count() == msgs.count()
+        assert len([name for name in os.listdir(out) if name.startswith("batch_id=")]) == batches
+
+
 def test_replayed_batch_replaces_its_output(spark):
     out = tempfile.mkdtemp()
     w = write_batch_folder(out)

@@ -30,8 +30,12 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.MESSAGES)
 
 
-def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:
-    """The message table as a stream, whether it is one file or a folder of part files."""
+def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The message table as a stream, whether it is one file or a folder of part files.
+
+    Without ``files_per_batch``, micro-batches are cut by size, so that a backlog of many small
+    files does not pay the fixed cost of a micro-batch for each of them.
+    """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, tables.MESSAGES))
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
         return read_message_files_stream(spark, path.toString(), max_files_per_trigger=files_per_batch)
@@ -81,7 +85,7 @@ def string_index_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("partition", "offset", KEY, *[F.col(c).cast("double").alias(c) for c in strings])
 
 
-def topic_read(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1, starting: str = "earliest",
+def topic_read(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, starting: str = "earliest",
                checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Every message of the topic read as a stream, through an exactly-once file sink.
 
@@ -106,7 +110,7 @@ def topic_read(spark: SparkSession, data_dir: str, files_per_batch: int | None =
     return written(spark, out, "key string, value binary, topic string, partition int, offset bigint, timestamp timestamp")
 
 
-def stream_microbatch(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1,
+def stream_microbatch(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
                       trigger: str = "available_now", checkpoint: str | None = None,
                       output: str | None = None) -> DataFrame:
     """Decode each micro-batch to four columns and write it to its own batch folder.
@@ -129,7 +133,7 @@ def stream_microbatch(spark: SparkSession, data_dir: str, files_per_batch: int |
     return written(spark, out, f"partition int, offset bigint, {KEY} bigint, TransactionAmt double")
 
 
-def stream_score_job(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_score_job(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Score the topic with the saved pipeline into prediction-table batches, and read them back."""
     pipe = frozen_pipeline(spark, data_dir)
     out, bad = new_folder(spark, "predictions"), new_folder(spark, "quarantine")
@@ -139,7 +143,7 @@ def stream_score_job(spark: SparkSession, data_dir: str, files_per_batch: int |
     return written(spark, out, pipe.sink_schema()).drop("batch_id")
 
 
-def stream_preview(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_preview(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The first twenty scored rows of each micro-batch, in key order, as shown while the stream runs."""
     pipe = frozen_pipeline(spark, data_dir)
     out, previews = new_folder(spark, "predictions"), new_folder(spark, "previews")

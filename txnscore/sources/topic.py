@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Message files that one micro-batch takes: enough to outweigh its fixed cost, and little for each task.
+BATCH_BYTES = 128_000_000
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType(), True),
@@ -65,13 +67,16 @@ def read_message_files_stream(
 
     ``file_pattern`` keeps only matching file names, so one table file of a
     mixed folder can be streamed. Files are only ever read whole, which plays
-    the part of reading committed messages only.
+    the part of reading committed messages only. A micro-batch takes up to
+    ``max_files_per_trigger`` files or, by default, about ``BATCH_BYTES`` of them.
     """
     reader = spark.readStream.format(file_format).schema(MESSAGE_SCHEMA)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     reader = reader.option("latestFirst", "true" if latest_first else "false")
     return reader.load(folder).select(*[f.name for f in MESSAGE_SCHEMA.fields])
 
