@@ -2,12 +2,16 @@
 
 import os
 import tempfile
+import threading
+from types import SimpleNamespace
 
 import pytest
 
 from tests.conftest import duck
 from txnscore.operators.pipeline import ScoringPipeline
+from txnscore.operators.prepare import with_identity
 from txnscore.plans import reports, training
+from txnscore.plans.prepare import dedupe_and_join
 
 
 def test_train_job_counts_rows_and_saves_model_and_catalogue(spark, small):
@@ -36,3 +40,22 @@ def test_trees_are_fitted_on_no_more_parts_than_tasks_can_run(spark, small):
     assert prepared.train.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert prepared.train.count() + prepared.test.count() == rows.count()
     prepared.unpersist()
+
+
+def test_learning_curve_fits_side_by_side(spark, monkeypatch):
+    # Every fit waits for all others, so that fits one after another would never end.
+    together = threading.Barrier(3, timeout=60)
+    monkeypatch.setattr(training, "fit_trees", lambda prep, rows, settings: (together.wait(), rows.count())[1])
+    monkeypatch.setattr(training, "model_pr_auc", lambda model, rows: 0.5)
+    rows = spark.range(200).withColumnRenamed("id", "TransactionID")
+    table, last = training.learning_curve(spark, SimpleNamespace(train=rows, test=rows), (0.3, 0.6, 1.0))
+    got = table.collect()
+    assert [r["fraction"] for r in got] == [0.3, 0.6, 1.0] and last == 200
+    assert 0 < got[0]["n_train"] < got[1]["n_train"] < got[2]["n_train"] == 200
+
+
+def test_join_keeps_one_copy_of_transactions_with_identity(spark):
+    transactions = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, None)], "TransactionID long, x string")
+    identity = spark.createDataFrame([(1, "p"), (1, "q"), (1, "q"), (3, None), (4, "r")], "TransactionID long, y string")
+    assert sorted(tuple(r) for r in with_identity(transactions, identity).collect()) == [(1, "a"), (3, None)]
+    assert sorted(map(str, map(tuple, dedupe_and_join(transactions, identity).collect()))) == ["(1, 'a', 'p')", "(1, 'a', 'q')", "(3, None, None)"]
