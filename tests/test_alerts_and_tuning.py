@@ -4,8 +4,10 @@ import hashlib
 import os
 import random
 import tempfile
+import threading
 from datetime import datetime, timezone
 from fractions import Fraction
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +132,29 @@ def test_folds_are_scored_by_models_of_the_others(spark):
     assert {r[4] for r in training.cross_validate(one, (1,), settings={"max_iter": 1})} == {None}
 
 
+def test_small_folds_are_fitted_side_by_side(spark, monkeypatch):
+    # Every fit waits for those of all folds and depths, so that folds one after another would never end.
+    together = threading.Barrier(6, timeout=60)
+    prepared = SimpleNamespace(train=None, test=None, unpersist=lambda: None)
+    monkeypatch.setattr(training, "prepare_split", lambda *args, **settings: prepared)
+    monkeypatch.setattr(training, "fit_trees", lambda prep, rows, settings: (together.wait(), settings["max_depth"])[1])
+    monkeypatch.setattr(training, "model_pr_auc", lambda model, rows: model / 10)
+    rows = spark.range(200).selectExpr("id AS TransactionID", "CAST(id % 2 AS INT) AS isFraud")
+    got = training.cross_validate(rows, (1, 2))
+    assert [(depth, fold, value) for depth, fold, *_, value in got] == [(d, f, d / 10) for f in range(3) for d in (1, 2)]
+
+
+def test_small_joined_rows_have_no_more_parts_than_tasks_can_run(spark, small):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        joined = reports.prepare_job(*reports.raw_inputs(spark, small)).persist()
+        assert joined.count() and joined.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        joined.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_tuning_saves_a_model_of_the_chosen_depth(spark, small):
     path = os.path.join(tempfile.mkdtemp(), "model")
     rows = serving.tune_job(spark, small, model_path=path, depths=(1, 2), settings={"max_iter": 2, "max_depth": 2}).collect()
