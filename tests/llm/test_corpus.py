@@ -259,6 +259,18 @@ def test_frequent_words_beyond_the_seeds_join_the_class_they_fit(spark, monkeypa
     assert max(kinds) < class_model.LEAST_CLASSES
 
 
+def test_words_that_never_stand_beside_a_seed_are_clustered_too(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "SEED_WORDS", 2)
+    monkeypatch.setattr(class_model, "PRIOR_WEIGHT", 1.0)
+    pick = random.Random(8)
+    # made-up texts in which words of the kind y stand between those of x and z only
+    text = lambda: " ".join(f"s{pick.randint(0, 1)} " + " ".join(f"{k}{pick.randint(0, 30)}" for k in "xyz") for _ in range(40))
+    docs = spark.createDataFrame([(i, text()) for i in range(150)], "doc_id long, text string")
+    model = class_model.fit_class_model(docs, class_model.count_words(docs))
+    x, y = ({int(model.word_class[i]) for w, i in model.ids.items() if w.startswith(kind)} for kind in (b"x", b"y"))
+    assert len(x) == len(y) == 1 and x != y and max(x | y) < class_model.LEAST_CLASSES
+
+
 def test_common_words_are_the_most_frequent_ones(spark):
     counts = spark.createDataFrame([(f"w{i}", i) for i in range(1, 200)] + [("", 999)], "word string, n long")
     found = class_model.common_words(counts, 50)

@@ -1,9 +1,10 @@
 """Score documents with a class-based bigram language model.
 
 The probability of a word is that of its class after the class before, times that of
-the word within its class. Exchange clustering moves the most frequent words from
-class to class as long as that makes neighbouring classes tell more about each other;
-all other words belong to a class by their ending.
+the word within its class. Exchange clustering moves words from class to class so that
+neighbouring classes tell more about each other: the most frequent ones one by one, the
+others in rounds of all at once, which tasks share by word. Words too rare to say much
+about their neighbours belong to a class by their ending.
 
 Counts come from all training documents. Workers hold only the most frequent words,
 a fixed number of them; counts of the others reach the documents through a join, which
@@ -25,13 +26,15 @@ from pyspark.sql import functions as F
 from txnscore.llm.words import ascii_lower, words
 from txnscore.scratch import new_folder
 
-# The words that are clustered one by one; the others follow them.
+# The words that are moved one by one: each is a large part of its class.
 SEED_WORDS = 500
 LEAST_CLASSES = 48
 # Words that occur less often say too little about their neighbours.
 MIN_COUNT = 3
 ENDING_CLASSES = 32
 EXCHANGE_ROUNDS = 10
+# Rounds in which all frequent words are moved, and the one-by-one rounds after each of them.
+WORD_ROUNDS, SEED_ROUNDS = 3, 2
 # Words whose counts every worker holds.
 COMMON_WORDS = 200_000
 PRIOR_WEIGHT = 100.0
@@ -51,16 +54,17 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def exchange_clusters(bigrams: np.ndarray, free: int, classes: int = LEAST_CLASSES, rounds: int = EXCHANGE_ROUNDS) -> np.ndarray:
+def exchange_clusters(bigrams: np.ndarray, free: int, classes: int = LEAST_CLASSES, rounds: int = EXCHANGE_ROUNDS,
+                      start: np.ndarray | None = None) -> np.ndarray:
     """The class of each unit of a square bigram count table.
 
-    The first ``free`` units are moved between the first ``classes`` classes; each of
-    the others keeps a class of its own. A round visits every unit once; the search
-    ends after ``rounds`` rounds, or when a round moves nothing.
+    The first ``free`` units are moved between the first ``classes`` classes; the others keep
+    their class of ``start`` or, by default, have one of their own each. A round visits every
+    unit once; the search ends after ``rounds`` rounds, or when a round moves nothing.
     """
     units = len(bigrams)
-    of = np.concatenate([np.arange(free) % classes, classes + np.arange(units - free)])
-    total = classes + units - free
+    of = np.concatenate([np.arange(free) % classes, classes + np.arange(units - free)]) if start is None else start.copy()
+    total = max(classes, of.max() + 1)
     member = np.zeros((units, total))
     member[np.arange(units), of] = 1
     after, before = bigrams @ member, bigrams.T @ member
@@ -153,89 +157,150 @@ def common_words(counts: DataFrame, most: int) -> pd.DataFrame:
     return found.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
 
 
-def count_bigrams(docs: DataFrame, units: dict[bytes, int], first_ending: int) -> np.ndarray:
-    """Counts of neighbouring units: those of the given words, endings of all others and, last, the document end.
+def number_words(docs: DataFrame, names: list[bytes]) -> DataFrame:
+    """The texts as ``ids``: places in ``names``, then one number for each ending of other words, then the end's.
 
-    Tasks and Spark sum the counts; the driver gets at most one row for each pair of units.
+    They are written once, because every round of the clustering reads them.
     """
-    end = first_ending + ENDING_CLASSES
-    size, shared = end + 1, docs.sparkSession.sparkContext.broadcast(units)
+    others, folder = len(names), new_folder(docs.sparkSession, "word-ids")
+    shared = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(names)})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, known = np.zeros(size * size, "int64"), shared.value
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
-                line = [end]
+                lines = []
                 for text in batch.column("text").slice(first, 500):
-                    said = tokens(text.as_py())
-                    line += [known[w] if w in known else first_ending + ending_class(w) for w in said]
-                    line.append(end)
-                at = np.array(line)
-                table += np.bincount(at[:-1] * size + at[1:], minlength=len(table))
+                    ids = [known[w] if w in known else others + ending_class(w) for w in tokens(text.as_py())]
+                    lines.append(np.array([*ids, others + ENDING_CLASSES], "int32"))
+                yield pa.RecordBatch.from_arrays([pa.array(lines, pa.list_(pa.int32()))], names=["ids"])
+
+    docs.select("text").mapInArrow(number, "ids array<int>").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def neighbours(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each two tokens that stand side by side; an end stands before every text."""
+    at = np.concatenate([[end], batch.column("ids").flatten().to_numpy()])
+    return at[:-1], at[1:]
+
+
+def count_pairs(lines: DataFrame, unit: np.ndarray) -> np.ndarray:
+    """Counts of neighbouring units, where ``unit`` has that of each id; the end's is the last one.
+
+    Tasks and Spark sum the counts; the driver gets at most one row for each pair of units.
+    """
+    size, shared = int(unit[-1]) + 1, lines.sparkSession.sparkContext.broadcast(unit)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, of = np.zeros(size * size, "int64"), shared.value
+        for batch in batches:
+            before, after = neighbours(batch, len(of) - 1)
+            table += np.bincount(of[before] * size + of[after], minlength=len(table))
         pairs = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(table[pairs])], names=["pair", "n"])
 
-    summed = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    summed = lines.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros(size * size)
     table[summed["pair"].to_numpy("int64")] = summed["n"].to_numpy("float64")
     return table.reshape(size, size)
 
 
-def follow_seeds(docs: DataFrame, words_held: list[bytes], seed_class: np.ndarray, pairs: np.ndarray, classes: int) -> pd.DataFrame:
-    """word (its place in ``words_held``) and the class that fits it best, of words beside a seed or an end.
+def add_up(cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell once, in order, with the sum of its ``n``."""
+    order = np.argsort(cells, kind="stable")
+    cells, n = cells[order], n[order]
+    first = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[first], np.add.reduceat(n, first) if len(first) else n
+
 
-    ``seed_class`` has the classes of the first words and, last, of the end; ``pairs`` counts
-    neighbouring classes. A word fits where its neighbours, before and after, occur more often
-    than chance beside the words already there.
+def move_words(lines: DataFrame, of: np.ndarray, pairs: np.ndarray, first: int, last: int, classes: int) -> np.ndarray:
+    """``of``, the class of each id, after all ids from ``first`` to before ``last`` were moved at once.
+
+    Each goes to that of the first ``classes`` classes where its neighbours, before and after,
+    occur most often beyond chance beside the other words there. ``pairs`` counts neighbouring
+    classes. Every task moves the words whose neighbours it was dealt.
     """
-    seeds, size, end = len(seed_class) - 1, len(pairs), len(words_held)
-    shared = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(words_held)})
-    # Class by place in words_held; -1 for words that do not count as neighbours, and for unknown ones, at the end.
-    class_at = np.full(end + 2, -1)
-    class_at[:seeds], class_at[end] = seed_class[:-1], seed_class[-1]
-    chance = np.outer(pairs.sum(1), pairs.sum(0)) / pairs.sum()
-    ties = np.log((pairs + PRIOR_WEIGHT) / (chance + PRIOR_WEIGHT))
-    fits = np.concatenate([ties[:, :classes], ties[:classes].T])  # neighbour before, then neighbour after
+    size, shared = len(pairs), lines.sparkSession.sparkContext.broadcast((of, pairs))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, waiting = shared.value, []
+        waiting, now = [], shared.value[0]
 
         def counted() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate([*waiting, np.zeros(0, "int64")]), return_counts=True)
+            cells, n = np.unique(np.concatenate([*waiting, np.zeros(0, "int64")]), return_counts=True)
             waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.array(x.astype("int64")) for x in (keys // (2 * size), keys % (2 * size), n)], names=["word", "beside", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(cells // (2 * size)), pa.array(cells), pa.array(n)], names=["word", "cell", "n"])
 
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                line = [end]
-                for text in batch.column("text").slice(first, 500):
-                    line += [known.get(w, -1) for w in tokens(text.as_py())]
-                    line.append(end)
-                at = np.array(line)
-                kind = class_at[at]
-                follows = (at >= seeds) & (at < end)
-                after, before = follows[1:] & (kind[:-1] >= 0), follows[:-1] & (kind[1:] >= 0)
-                waiting += [at[1:][after] * 2 * size + kind[:-1][after], at[:-1][before] * 2 * size + size + kind[1:][before]]
-                if sum(map(len, waiting)) >= GATHERED:
-                    yield counted()
+            before, after = neighbours(batch, len(now) - 1)
+            for word, beside in ((after, now[before]), (before, size + now[after])):
+                moving = (word >= first) & (word < last)
+                waiting.append(word[moving].astype("int64") * 2 * size + beside[moving])
+            if sum(map(len, waiting)) >= GATHERED:
+                yield counted()
         yield counted()
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [np.stack([c.to_numpy() for c in batch.columns]) for batch in batches]
-        if rows:
-            word, beside, n = np.concatenate(rows, axis=1)
-            order = np.argsort(word)
-            own, first, place = np.unique(word[order], return_index=True, return_inverse=True)
-            first, best = np.append(first, len(word)), []
-            for i in range(0, len(own), WORDS_AT_ONCE):
-                some = slice(first[i], first[min(i + WORDS_AT_ONCE, len(own))])
-                cells = (place[some] - i) * len(fits) + beside[order[some]]
-                seen = np.bincount(cells, n[order[some]], min(WORDS_AT_ONCE, len(own) - i) * len(fits))
-                best.append((seen.reshape(-1, len(fits)) @ fits).argmax(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.concatenate(best))], names=["word", "class"])
-
-    found = docs.select("text").mapInArrow(gather, "word long, beside long, n long").repartition("word")
-    return found.mapInArrow(choose, "word long, class long").toPandas()
+        now, table = shared.value
+        total, leads, follows = table.sum(), table.sum(1), table.sum(0)
+        # Of each class, how often every class stands before it, then after it, and how often by chance.
+        beside = np.concatenate([table[:, :classes], table[:classes].T]).T
+        others, own = np.concatenate([leads, follows]) / total, np.stack([follows, leads], 1)[:classes]
+        tie = lambda seen, chance: np.log((seen + PRIOR_WEIGHT) / (chance + PRIOR_WEIGHT))
+        ties = tie(beside, np.repeat(own, size, axis=1) * others).T
+        cells, n, waiting = np.zeros(0, "int64"), np.zeros(0, "int64"), []
+        for batch in batches:
+            waiting.append((batch.column("cell").to_numpy(), batch.column("n").to_numpy()))
+            if sum(len(c) for c, _ in waiting) >= GATHERED:
+                cells, n = add_up(*map(np.concatenate, zip((cells, n), *waiting)))
+                waiting.clear()
+        cells, n = add_up(*map(np.concatenate, zip((cells, n), *waiting)))
+        words_here, start = np.unique(cells // (2 * size), return_index=True)
+        start = np.append(start, len(cells))
+        for i in range(0, len(words_here), WORDS_AT_ONCE):
+            some = words_here[i:i + WORDS_AT_ONCE]
+            part = slice(start[i], start[i + len(some)])
+            seen = np.zeros((len(some), 2 * size))
+            seen[np.searchsorted(some, cells[part] // (2 * size)), cells[part] % (2 * size)] = n[part]
+            fit = seen @ ties
+            # A word does not count as its own company.
+            member = np.flatnonzero(now[some] < classes)
+            old, alone = now[some[member]], seen[member]
+            left = own[old] - alone.reshape(-1, 2, size).sum(2)
+            fit[member, old] = (alone * tie(np.maximum(beside[old] - alone, 0), np.repeat(left, size, axis=1) * others)).sum(1)
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(fit.argmax(1))], names=["word", "class"])
+
+    counted = lines.mapInArrow(gather, "word long, cell long, n long").repartition("word").select("cell", "n")
+    found = counted.mapInArrow(choose, "word long, class long").toPandas()
+    moved = of.copy()
+    moved[found["word"].to_numpy("int64")] = found["class"].to_numpy("int64")
+    return moved
+
+
+def cluster_words(lines: DataFrame, own_ending: np.ndarray, seeds: int, frequent: int, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each id of ``number_words``, and the counts of neighbouring classes.
+
+    The first ``frequent`` words are moved between the first ``classes`` classes, the first
+    ``seeds`` of them one by one. Others have the class of their ending.
+    """
+    endings = np.concatenate([own_ending, np.arange(ENDING_CLASSES + 1)])
+    size = classes + ENDING_CLASSES + 1
+    unit = np.where(np.arange(len(endings)) < seeds, np.arange(len(endings)), seeds + endings)
+    bigrams = count_pairs(lines, unit)
+    unit_class = exchange_clusters(bigrams, seeds, classes)
+    of = unit_class[unit]
+    for left in range(WORD_ROUNDS if frequent > seeds else 0, -1, -1):
+        member = np.eye(size)[unit_class]
+        pairs = member.T @ bigrams @ member
+        if not left:
+            break
+        of = move_words(lines, of, pairs, seeds, frequent, classes)
+        # The seeds are moved again, beside what else their classes hold now.
+        unit = np.where(np.arange(len(of)) < seeds, np.arange(len(of)), seeds + of)
+        bigrams = count_pairs(lines, unit)
+        unit_class = exchange_clusters(bigrams, seeds, classes, SEED_ROUNDS, np.concatenate([of[:seeds], np.arange(size)]))
+        of = unit_class[unit]
+    return of, pairs
 
 
 def fit_class_model(docs: DataFrame, counts: DataFrame) -> ClassModel:
@@ -244,19 +309,10 @@ def fit_class_model(docs: DataFrame, counts: DataFrame) -> ClassModel:
     names, n = [w.encode() for w in common["word"]], common["n"].to_numpy("float64")
     frequent = int((n >= MIN_COUNT).sum())
     classes, seeds = max(LEAST_CLASSES, round(2 * frequent ** (1 / 3))), min(SEED_WORDS, len(names))
-    bigrams = count_bigrams(docs, {w: i for i, w in enumerate(names[:seeds])}, seeds)
-    of = exchange_clusters(bigrams, seeds, classes)
     size = classes + ENDING_CLASSES + 1
-    member = np.zeros((len(of), size))
-    member[np.arange(len(of)), of] = 1
-    pairs = member.T @ bigrams @ member
-
     own_ending = np.array([ending_class(w) for w in names], "int64")
-    word_class = np.concatenate([of[:seeds], classes + own_ending[seeds:]]).astype("int64")
-    if frequent > seeds:
-        chosen = follow_seeds(docs, names[:frequent], np.append(of[:seeds], of[-1]), pairs, classes)
-        word_class[chosen["word"].to_numpy("int64")] = chosen["class"].to_numpy("int64")
-        pairs = count_bigrams(docs, {w: int(c) for w, c in zip(names, word_class) if c < classes}, classes)
+    of, pairs = cluster_words(number_words(docs, names), own_ending, seeds, frequent, classes)
+    word_class = of[:len(names)]
     learned = word_class < classes
 
     # Of each ending, all its tokens plus one for every word and for an unknown one.
